@@ -102,6 +102,7 @@ def enriched_cases(tables: SwitchingTables, terms: str = "first") -> DataFrame:
         "closed_at",
         "priority",
         "contract_start",
+        "supply_point_id",
     )
 
 

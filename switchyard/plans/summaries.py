@@ -312,7 +312,9 @@ def summary_rows(tables: SwitchingTables, kind: str, first: str, last: str | Non
     """Counted rows of one summary: one per event and enriched case row, with its bucket."""
     span = Span(first, last)
     events = EVENT_BUILDERS[kind](tables, span)
-    cases = enriched_cases(tables, "last" if kind == "dropout" else "first").drop("process")
+    cases = enriched_cases(tables, "last" if kind == "dropout" else "first").withColumnRenamed(
+        "process", "case_process"
+    )
     rows = events.join(cases, "case_id", "left").withColumn("change_type", change_type("process"))
     if kind in ("accepted", "rejected", "unanswered", "unactivated"):
         rows = rows.withColumn("bucket", answer_bucket("t", "deadline"))
