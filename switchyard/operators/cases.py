@@ -166,4 +166,4 @@ def manual_resolutions(tables: SwitchingTables, month: str, priority: str) -> Da
     )
     return manual_candidates(tables, priority, month, month).join(
         request_headers, "header_id", "left_semi"
-    )
+    ).select("case_id", "header_id", "process", "resolved_on")

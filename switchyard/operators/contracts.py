@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 
 from switchyard.sources.tables import SwitchingTables
 
+# Reference SQL of the first and last contract terms, for checking the plans.
+FIRST_CONTRACT_TERMS_SQL = """
+SELECT c.contract_id, v.version_id,
+       CASE WHEN v.version_id IS NULL THEN c.tariff_id ELSE v.tariff_id END AS tariff_id,
+       t.name AS tariff_name, t.kind AS tariff_kind,
+       CASE WHEN v.version_id IS NULL THEN c.power_kw ELSE v.power_kw END AS power_kw
+FROM contracts c
+LEFT JOIN contract_versions v ON v.contract_id = c.contract_id AND v.previous_id IS NULL
+LEFT JOIN tariffs t ON t.tariff_id = CASE WHEN v.version_id IS NULL THEN c.tariff_id ELSE v.tariff_id END
+"""
+LAST_CONTRACT_TERMS_SQL = FIRST_CONTRACT_TERMS_SQL.replace("v.previous_id IS NULL", "v.next_id IS NULL")
+
 TERM_COLUMNS = ["contract_id", "version_id", "tariff_id", "tariff_name", "tariff_kind", "power_kw"]
 
 

@@ -2,8 +2,10 @@
 
 Spark writes a folder of part files.  A report that must be one named file
 is written to a scratch folder beside the target and its single part file is
-then renamed into place, so a reader never sees a half-written report.  Only
-the scratch folder made by the same call is removed.
+then renamed into place, so a reader never sees a half-written report.  An
+existing target is never replaced (the caller picks a new sequence number,
+or a restarted backfill skips it); only the scratch folder made by the same
+call is removed.
 """
 
 from __future__ import annotations
@@ -24,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
@@ -40,7 +47,7 @@ def promote_part_files(spark: SparkSession, folder: str, targets: dict[str, str]
             raise RuntimeError(f"expected one part file under {src_dir}, found {len(parts)}")
         dst = jvm.org.apache.hadoop.fs.Path(target)
         if fs.exists(dst):
-            fs.delete(dst, False)
+            raise FileExistsError(f"{dst} already exists; choose another name or sequence number")
         fs.mkdirs(dst.getParent())
         if not fs.rename(parts[0], dst):
             raise RuntimeError(f"could not move {parts[0]} to {dst}")
