@@ -190,7 +190,7 @@ def late_answer_cases(spark: SparkSession, path: str, month: str = REPORT_MONTH)
     return CW.late_answer_cases(_tables(spark, path), month)
 
 
-def case_dossiers(spark: SparkSession, path: str, case_ids=None, mask: bool = True) -> DataFrame:
+def case_dossiers(spark: SparkSession, path: str, case_ids=None, mask: bool = False) -> DataFrame:
     return CW.case_dossiers(_tables(spark, path), case_ids, mask)
 
 

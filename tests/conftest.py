@@ -19,10 +19,7 @@ from switchyard.session import build_session
 
 
 def data_dir() -> str:
-    path = os.environ.get("TEST_DATA_DIR")
-    if not path:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return path
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
