@@ -34,11 +34,12 @@ def build_session(master: str | None = None, app: str = "switchyard", conf: dict
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep restart state write there.  The setting
-    must come from the session; it is never invented here.
+    Jobs that cut lineage or keep restart state write there.  The folder
+    comes from the session (the setting, or the context's checkpoint folder
+    when it was set through ``SparkContext.setCheckpointDir``); it is never
+    invented here.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    spark.sparkContext.setCheckpointDir(path)
     return path
