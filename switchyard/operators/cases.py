@@ -108,9 +108,8 @@ def enriched_cases(tables: SwitchingTables, terms: str = "first") -> DataFrame:
 
 def single_step_cases(tables: SwitchingTables, as_of: _dt.datetime | None = None) -> DataFrame:
     """Cases with exactly one distinct step header (ever, or with message_at <= as_of)."""
-    headers = tables.headers("case_id", "message_at")
-    if as_of is not None:
-        headers = headers.filter(F.col("message_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    seen = None if as_of is None else F.col("message_at") <= F.lit(as_of).cast("timestamp_ntz")
+    headers = tables.headers("case_id", "message_at", where=seen)
     counted = (
         headers.groupBy("case_id")
         .agg(F.count("*").alias("n_headers"), F.min("header_id").alias("header_id"))
@@ -123,11 +122,10 @@ def single_step_cases(tables: SwitchingTables, as_of: _dt.datetime | None = None
 def open_cases_as_of(tables: SwitchingTables, t: _dt.datetime) -> DataFrame:
     """Cases neither closed nor started (contract start) at ``t``."""
     at = F.lit(t).cast("timestamp_ntz")
-    cases = tables.cases("closed_at", "contract_id")
+    cases = tables.cases("closed_at", "contract_id", where=F.col("closed_at").isNull() | (F.col("closed_at") > at))
     starts = tables.contracts.select("contract_id", F.col("start_date").alias("contract_start"))
     return (
-        cases.filter(F.col("closed_at").isNull() | (F.col("closed_at") > at))
-        .join(starts, "contract_id", "left")
+        cases.join(starts, "contract_id", "left")
         .filter(F.col("contract_start").isNull() | (P.as_ts("contract_start") > at))
         .select("case_id", "closed_at", "contract_start")
     )
@@ -149,8 +147,7 @@ def manual_candidates(tables: SwitchingTables, priority: str, first: str, last:
         (F.col("start_date") >= F.lit(start.date())) & (F.col("start_date") <= F.lit(end.date()))
     ).select("contract_id", F.col("start_date").alias("resolved_on"))
     cases = (
-        tables.cases("process_id", "priority", "contract_id")
-        .filter(F.col("priority") == priority)
+        tables.cases("process_id", "priority", "contract_id", where=F.col("priority") == priority)
         .join(processes, "process_id")
         .join(starts, "contract_id")
     )
@@ -162,7 +159,7 @@ def manual_candidates(tables: SwitchingTables, priority: str, first: str, last:
 def manual_resolutions(tables: SwitchingTables, month: str, priority: str) -> DataFrame:
     """Cases resolved by hand (priority '5' accepted, '4' rejected) in ``month``."""
     request_headers = (
-        tables.details("header_id", "step").filter(F.col("step") == "01").select("header_id").distinct()
+        tables.details("header_id", "step", where=F.col("step") == "01").select("header_id").distinct()
     )
     return manual_candidates(tables, priority, month, month).join(
         request_headers, "header_id", "left_semi"

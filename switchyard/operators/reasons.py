@@ -23,8 +23,8 @@ def _listed_codes(tables: SwitchingTables, details: DataFrame) -> DataFrame:
 
 
 def rejected_answers(tables: SwitchingTables) -> DataFrame:
-    return tables.details("header_id", "step", "rejected", "reject_reason_ids").filter(
-        (F.col("step") == "02") & (F.col("rejected").eqNullSafe(True))
+    return tables.details(
+        "header_id", "step", "rejected", "reject_reason_ids", where=(F.col("step") == "02") & F.col("rejected").eqNullSafe(True)
     )
 
 

@@ -45,12 +45,8 @@ def step_rows(
     how: str = "left",
 ) -> DataFrame:
     """Repeat-free details matching ``condition`` with ``case_id`` and ``message_at`` of their header."""
-    details = tables.details(*fields)
-    if condition is not None:
-        details = details.filter(condition)
-    headers = tables.headers("case_id", "message_at")
-    if header_condition is not None:
-        headers = headers.filter(header_condition)
+    details = tables.details(*fields, where=condition)
+    headers = tables.headers("case_id", "message_at", where=header_condition)
     return details.join(headers, "header_id", how)
 
 

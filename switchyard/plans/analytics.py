@@ -14,22 +14,14 @@ from pyspark.sql import functions as F
 
 from switchyard.functions import periods as P
 from switchyard.plans.casework import case_lifecycle_timeline
-from switchyard.plans.summaries import CELL, summary, summary_rows
+from switchyard.plans.summaries import CELL, placed_rows, summary, summary_rows
 from switchyard.sources.tables import SwitchingTables
 
 
-def _tagged(tables: SwitchingTables, kinds, first: str, last: str, shift: int = 0) -> DataFrame:
-    parts = [
-        summary_rows(tables, kind, first, last).select(
-            (F.col("month") + shift).alias("month"),
-            F.lit(kind + ("_prev" if shift else "")).alias("term"),
-            *CELL,
-            "bucket",
-            "reason",
-        )
-        for kind in kinds
-    ]
-    return reduce(DataFrame.unionByName, parts)
+def _tagged(tables: SwitchingTables, kinds, first: str, last: str) -> DataFrame:
+    return placed_rows(tables, kinds, first, last).select(
+        "month", F.col("summary").alias("term"), *CELL, "bucket", "reason"
+    )
 
 
 def _terms(rows: DataFrame, terms) -> list:
@@ -41,12 +33,22 @@ def flow_balance(tables: SwitchingTables, first: str, last: str) -> DataFrame:
 
     request = unanswered(m-1) + sent - accepted - rejected - unanswered(m) - cancelled
     activation = unactivated(m-1) + accepted - activated - cancelled - unactivated(m)
+
+    All terms come from one pass over the range starting a month early; a
+    month-end backlog also counts, shifted by one, as the opening backlog of
+    the next month.
     """
     lo, hi = P.month_number(first), P.month_number(last)
-    before = P.month_label(lo - 1)
-    rows = _tagged(tables, ["sent", "accepted", "rejected", "activated", "cancelled"], first, last)
-    rows = rows.unionByName(_tagged(tables, ["unanswered", "unactivated"], first, last))
-    rows = rows.unionByName(_tagged(tables, ["unanswered", "unactivated"], before, P.month_label(hi - 1), shift=1))
+    rows = _tagged(
+        tables,
+        ["sent", "accepted", "rejected", "activated", "cancelled", "unanswered", "unactivated"],
+        P.month_label(lo - 1),
+        last,
+    )
+    opening = rows.filter(F.col("term").isin("unanswered", "unactivated")).select(
+        (F.col("month") + 1).alias("month"), F.concat(F.col("term"), F.lit("_prev")).alias("term"), *CELL, "bucket", "reason"
+    )
+    rows = rows.unionByName(opening)
     terms = ["sent", "accepted", "rejected", "activated", "cancelled", "unanswered", "unactivated",
              "unanswered_prev", "unactivated_prev"]
     cells = rows.filter(F.col("month").between(lo, hi)).groupBy("month", *CELL).agg(*_terms(rows, terms))
@@ -102,13 +104,9 @@ def rejection_reason_trends(tables: SwitchingTables, first: str, last: str) -> D
 def distributor_deadline_scorecard(tables: SwitchingTables, year: int) -> DataFrame:
     """Yearly on-time rates of answers and activations per distributor."""
     first, last = f"{year:04d}-01", f"{year:04d}-12"
-    parts = [
-        summary_rows(tables, kind, first, last).select(
-            "distributor_id", F.lit(kind).alias("kind"), "bucket"
-        )
-        for kind in ("accepted", "rejected", "activated")
-    ]
-    rows = reduce(DataFrame.unionByName, parts)
+    rows = placed_rows(tables, ("accepted", "rejected", "activated"), first, last).select(
+        "distributor_id", F.col("summary").alias("kind"), "bucket"
+    )
     answer = F.col("kind").isin("accepted", "rejected")
     activation = F.col("kind") == "activated"
     ontime = F.col("bucket") == "ontime"
@@ -184,7 +182,7 @@ def approx_distinct_supply_points(tables: SwitchingTables, first: str, last: str
 
 def supply_point_switch_history(tables: SwitchingTables) -> DataFrame:
     """Per supply point: cases, contracts and distributors over its switching history."""
-    cases = tables.cases("supply_point_id", "contract_id", "created_at").filter(F.col("supply_point_id").isNotNull())
+    cases = tables.cases("supply_point_id", "contract_id", "created_at", where=F.col("supply_point_id").isNotNull())
     contracts = tables.contracts.select("contract_id", "distributor_id")
     rows = cases.join(contracts, "contract_id", "left")
     per_point = rows.groupBy("supply_point_id").agg(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from switchyard.functions import periods as P
 from switchyard.functions.codes import province_code, reason_code, tariff_code
 from switchyard.functions.scalars import case_list
-from switchyard.plans.summaries import CELL, SUMMARIES, summary_rows
+from switchyard.plans.summaries import CELL, SUMMARIES, placed_rows
 from switchyard.sources import files
 from switchyard.sources.tables import SwitchingTables
 
@@ -62,13 +62,9 @@ def summary_name(kind: str) -> str:
 
 def report_rows(tables: SwitchingTables, first: str, last: str | None = None) -> DataFrame:
     """Counted rows of all eight summaries, tagged, with the report key fields."""
-    parts = [
-        summary_rows(tables, kind, first, last).select(
-            "month", F.lit(kind).alias("summary"), *CELL, "case_id", "bucket", "days", "reason"
-        )
-        for kind in SUMMARIES
-    ]
-    rows = reduce(DataFrame.unionByName, parts)
+    rows = placed_rows(tables, SUMMARIES, first, last).select(
+        "month", "summary", *CELL, "case_id", "bucket", "days", "reason"
+    )
     return rows.withColumn("province", province_code("province_code")).withColumn(
         "tariff_code", tariff_code("tariff_name")
     )

@@ -29,6 +29,8 @@ keeps heavily loaded cells cheap until the final merge.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,7 +143,7 @@ def _manual_events(tables: SwitchingTables, span: Span, priority: str, reason=No
     candidates = manual_candidates(tables, priority, span.first, span.last).select(
         "header_id", "case_id", "resolved_on"
     )
-    requests = tables.details("header_id", "process", "step").filter(F.col("step") == "01")
+    requests = tables.details("header_id", "process", "step", where=F.col("step") == "01")
     rows = requests.join(candidates, "header_id")
     return _closed_window(rows, span, "resolved_on", P.as_ts("resolved_on"), reason, manual=True)
 
@@ -217,8 +219,7 @@ def first_header_windows(tables: SwitchingTables) -> DataFrame:
     one row per month per case.
     """
     buckets = (
-        tables.headers("case_id", "message_at")
-        .filter(F.col("message_at").isNotNull())
+        tables.headers("case_id", "message_at", where=F.col("message_at").isNotNull())
         .groupBy("case_id", P.first_end_at_or_after("message_at").alias("bucket"))
         .agg(F.count("*").alias("n"), F.min("header_id").alias("header_id"))
     )
@@ -247,8 +248,8 @@ def unanswered_events(tables: SwitchingTables, span: Span) -> DataFrame:
         .select("case_id", "closed_at", "start_date")
     )
     windows = first_header_windows(tables).filter(F.col("lo") <= span.hi)
-    requests = tables.details("header_id", "process", "step", "created_at").filter(
-        (F.col("step") == "01") & (F.col("created_at") < span.end_ts())
+    requests = tables.details(
+        "header_id", "process", "step", "created_at", where=(F.col("step") == "01") & (F.col("created_at") < span.end_ts())
     )
     rows = requests.join(windows.join(cases, "case_id"), "header_id")
     low = F.greatest(F.col("lo"), P.first_end_after("created_at"))
@@ -308,27 +309,46 @@ EVENT_BUILDERS = {
 # -- rows and cells ---------------------------------------------------------
 
 
-def summary_rows(tables: SwitchingTables, kind: str, first: str, last: str | None = None) -> DataFrame:
-    """Counted rows of one summary: one per event and enriched case row, with its bucket."""
+def placed_rows(tables: SwitchingTables, kinds, first: str, last: str | None = None) -> DataFrame:
+    """Counted rows of several summaries over a month range, tagged by ``summary``.
+
+    The events of all summaries placed by the first contract terms are
+    stacked and joined to the enriched cases once; dropouts, placed by the
+    latest terms, are joined to that variant.  Each row gets its report
+    cell, its delay bucket and its elapsed days.
+    """
     span = Span(first, last)
-    events = EVENT_BUILDERS[kind](tables, span)
-    cases = enriched_cases(tables, "last" if kind == "dropout" else "first").withColumnRenamed(
-        "process", "case_process"
+    kinds = list(kinds)
+    unknown = [k for k in kinds if k not in EVENT_BUILDERS]
+    if unknown:
+        raise ValueError(f"unknown summaries {unknown}")
+    parts = []
+    for terms, group in (("first", [k for k in kinds if k != "dropout"]), ("last", [k for k in kinds if k == "dropout"])):
+        if not group:
+            continue
+        events = reduce(
+            DataFrame.unionByName,
+            [EVENT_BUILDERS[k](tables, span).withColumn("summary", F.lit(k)) for k in group],
+        )
+        cases = enriched_cases(tables, terms).withColumnRenamed("process", "case_process")
+        parts.append(events.join(cases, "case_id", "left"))
+    rows = reduce(DataFrame.unionByName, parts).withColumn("change_type", change_type("process"))
+    kind = F.col("summary")
+    answered = kind.isin("accepted", "rejected", "unanswered", "unactivated")
+    rows = rows.withColumn(
+        "bucket",
+        F.when(answered, answer_bucket("t", "deadline")).when(kind == "activated", activation_bucket("t", "created_at")),
     )
-    rows = events.join(cases, "case_id", "left").withColumn("change_type", change_type("process"))
-    if kind in ("accepted", "rejected", "unanswered", "unactivated"):
-        rows = rows.withColumn("bucket", answer_bucket("t", "deadline"))
-    elif kind == "activated":
-        rows = rows.withColumn("bucket", activation_bucket("t", "created_at"))
-    else:
-        rows = rows.withColumn("bucket", F.lit(None).cast("string"))
-    if kind == "unactivated":
-        rows = rows.withColumn("days", F.coalesce(elapsed_days("created_at", "t"), F.lit(0)).cast("bigint"))
-    elif kind in ("accepted", "rejected", "activated"):
-        rows = rows.withColumn("days", clamped_days("created_at", "t"))
-    else:
-        rows = rows.withColumn("days", F.lit(None).cast("bigint"))
-    return rows
+    return rows.withColumn(
+        "days",
+        F.when(kind == "unactivated", F.coalesce(elapsed_days("created_at", "t"), F.lit(0)).cast("bigint"))
+        .when(kind.isin("accepted", "rejected", "activated"), clamped_days("created_at", "t")),
+    )
+
+
+def summary_rows(tables: SwitchingTables, kind: str, first: str, last: str | None = None) -> DataFrame:
+    """Counted rows of one summary: one per event and enriched case row, with its bucket."""
+    return placed_rows(tables, [kind], first, last)
 
 
 def _bucket_counts(with_days: bool):

@@ -63,10 +63,17 @@ class SwitchingTables:
             self._frames[name] = read_table(self.spark, self.path, name, self.strict)
         return self._frames[name]
 
-    def clean(self, name: str, *columns: str) -> DataFrame:
-        """Rows of ``name`` with exact repeats removed, restricted to ``columns`` if given."""
+    def clean(self, name: str, *columns: str, where=None) -> DataFrame:
+        """Rows of ``name`` matching ``where`` with exact repeats removed, restricted to ``columns`` if given.
+
+        The filter is applied before the de-duplication: copies of a row
+        agree on every column, so the result is the same, and the filter
+        then reaches the Parquet scan instead of waiting above a shuffle.
+        """
         _, key, may_repeat = schemas.TABLES[name]
         df = self.raw(name)
+        if where is not None:
+            df = df.filter(where)
         if columns:
             df = df.select(key, *[c for c in columns if c != key])
         return df.dropDuplicates([key]) if may_repeat else df
@@ -82,14 +89,14 @@ class SwitchingTables:
     contract_versions = property(lambda self: self.raw("contract_versions"))
     supply_points = property(lambda self: self.raw("supply_points"))
 
-    def cases(self, *columns: str) -> DataFrame:
-        return self.clean("switch_cases", *columns)
+    def cases(self, *columns: str, where=None) -> DataFrame:
+        return self.clean("switch_cases", *columns, where=where)
 
-    def headers(self, *columns: str) -> DataFrame:
-        return self.clean("step_headers", *columns)
+    def headers(self, *columns: str, where=None) -> DataFrame:
+        return self.clean("step_headers", *columns, where=where)
 
-    def details(self, *columns: str) -> DataFrame:
-        return self.clean("step_details", *columns)
+    def details(self, *columns: str, where=None) -> DataFrame:
+        return self.clean("step_details", *columns, where=where)
 
 
 def load_tables(spark: SparkSession, path: str, strict: bool = False) -> SwitchingTables:

@@ -70,12 +70,12 @@ def duck(path: str):
     return con
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture()
 def duck_sf001():
     return duck(folder("sf0.01"))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture()
 def duck_odd():
     path = folder("odd")
     if not os.path.isdir(path):
