@@ -73,9 +73,14 @@ def contract_profiles(tables: SwitchingTables, terms: str = "first") -> DataFram
 
 
 def enriched_cases(tables: SwitchingTables, terms: str = "first") -> DataFrame:
-    """One row per distinct case and first (or last) version of its contract."""
-    cases = tables.cases(
-        "created_at", "process_id", "supply_point_id", "contract_id", "closed_at", "priority"
+    """One row per distinct case and first (or last) version of its contract.
+
+    Exact repeats of a case give identical enriched rows, so they are
+    dropped once at the end, on a ``case_id`` partitioning that the usual
+    next step -- a join to step events on ``case_id`` -- reuses.
+    """
+    cases = tables.raw("switch_cases").select(
+        "case_id", "created_at", "process_id", "supply_point_id", "contract_id", "closed_at", "priority"
     )
     processes = tables.processes.select("process_id", F.col("name").alias("process"))
     out = (
@@ -103,7 +108,7 @@ def enriched_cases(tables: SwitchingTables, terms: str = "first") -> DataFrame:
         "priority",
         "contract_start",
         "supply_point_id",
-    )
+    ).repartition("case_id").distinct()
 
 
 def single_step_cases(tables: SwitchingTables, as_of: _dt.datetime | None = None) -> DataFrame:

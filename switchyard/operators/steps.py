@@ -45,7 +45,7 @@ def step_rows(
     how: str = "left",
 ) -> DataFrame:
     """Repeat-free details matching ``condition`` with ``case_id`` and ``message_at`` of their header."""
-    details = tables.details(*fields, where=condition)
+    details = tables.details(*fields, where=condition, by="header_id")
     headers = tables.headers("case_id", "message_at", where=header_condition)
     return details.join(headers, "header_id", how)
 

@@ -3,9 +3,10 @@
 ``load_tables`` binds one folder of exports (one Parquet dataset per table)
 to a :class:`SwitchingTables` bundle.  Each table is read with its fixed
 schema, so Catalyst can prune columns and push filters into the scan.  The
-growing tables may carry exact repeats of a row; the ``*_clean`` accessors
-drop them by id (equal ids always mean equal rows there), which lets the
-optimiser still prune every column a query does not use.
+growing tables may carry exact repeats of a row; ``clean`` and the
+``cases``, ``headers`` and ``details`` accessors drop them after the
+query's own filters and column choice, so the optimiser still pushes both
+into the scan.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ class SwitchingTables:
             self._frames[name] = read_table(self.spark, self.path, name, self.strict)
         return self._frames[name]
 
-    def clean(self, name: str, *columns: str, where=None) -> DataFrame:
+    def clean(self, name: str, *columns: str, where=None, by: str | None = None) -> DataFrame:
         """Rows of ``name`` matching ``where`` with exact repeats removed, restricted to ``columns`` if given.
 
         The filter is applied before the de-duplication: copies of a row
@@ -76,7 +77,16 @@ class SwitchingTables:
             df = df.filter(where)
         if columns:
             df = df.select(key, *[c for c in columns if c != key])
-        return df.dropDuplicates([key]) if may_repeat else df
+        if not may_repeat:
+            return df
+        # Copies of a row are equal in every column, so distinct rows over
+        # the selected columns (the id among them) are the rows by id; a
+        # hash aggregate on all columns avoids the sort that keeping the
+        # first value of each text column would need.  The rows are
+        # shuffled on ``by`` (default: the id), which the distinct accepts
+        # as it is, so a following join or grouping on ``by`` shuffles no
+        # more.
+        return df.repartition(by or key).distinct()
 
     # The reference tables never repeat rows.
     provinces = property(lambda self: self.raw("provinces"))
@@ -89,14 +99,14 @@ class SwitchingTables:
     contract_versions = property(lambda self: self.raw("contract_versions"))
     supply_points = property(lambda self: self.raw("supply_points"))
 
-    def cases(self, *columns: str, where=None) -> DataFrame:
-        return self.clean("switch_cases", *columns, where=where)
+    def cases(self, *columns: str, where=None, by: str | None = None) -> DataFrame:
+        return self.clean("switch_cases", *columns, where=where, by=by)
 
-    def headers(self, *columns: str, where=None) -> DataFrame:
-        return self.clean("step_headers", *columns, where=where)
+    def headers(self, *columns: str, where=None, by: str | None = None) -> DataFrame:
+        return self.clean("step_headers", *columns, where=where, by=by)
 
-    def details(self, *columns: str, where=None) -> DataFrame:
-        return self.clean("step_details", *columns, where=where)
+    def details(self, *columns: str, where=None, by: str | None = None) -> DataFrame:
+        return self.clean("step_details", *columns, where=where, by=by)
 
 
 def load_tables(spark: SparkSession, path: str, strict: bool = False) -> SwitchingTables:
