@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Reference SQL of the tariff codes, for checking the mapping.
+REGULATOR_TARIFF_CODES_SQL = """
+SELECT tariff_id, name, CASE name WHEN '2.0A' THEN '1' WHEN '2.1A' THEN '1T' WHEN '2.0DHA' THEN '2'
+  WHEN '2.0DHS' THEN '2S' WHEN '2.1DHA' THEN '2T' WHEN '2.1DHS' THEN '2V' WHEN '3.0A' THEN '3'
+  WHEN '3.1A' THEN '4' WHEN '3.1A LB' THEN '4' WHEN '6.1A' THEN '5' WHEN '6.1B' THEN '5T'
+  WHEN '6.2' THEN '6' WHEN '6.3' THEN '7' WHEN '6.4' THEN '8' WHEN '6.5' THEN '9' END AS code
+FROM tariffs
+"""
+
 # The regulator's tariff codes, by exact tariff name (master table v4.1).
 TARIFF_CODES = {
     "2.0A": "1",

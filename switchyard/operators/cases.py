@@ -21,6 +21,62 @@ from switchyard.functions.scalars import REQUEST_PROCESSES, answer_deadline, poi
 from switchyard.operators.contracts import contract_terms
 from switchyard.sources.tables import SwitchingTables
 
+# Reference SQL of the cases open at a time {t}.
+OPEN_CASES_AS_OF_SQL = """
+SELECT DISTINCT k.case_id, k.closed_at, c.start_date AS contract_start
+FROM switch_cases k LEFT JOIN contracts c USING (contract_id)
+WHERE (k.closed_at IS NULL OR k.closed_at > TIMESTAMP '{t}')
+  AND (c.start_date IS NULL OR CAST(c.start_date AS TIMESTAMP) > TIMESTAMP '{t}')
+"""
+
+# Reference SQL of the manual resolutions of a month ({start}, {end}) and priority.
+MANUAL_RESOLUTIONS_SQL = """
+WITH cases AS (SELECT DISTINCT * FROM switch_cases), hdr AS (SELECT DISTINCT * FROM step_headers),
+one AS (SELECT case_id, min(header_id) AS header_id FROM hdr GROUP BY case_id HAVING count(*) = 1)
+SELECT k.case_id, o.header_id, p.name AS process, c.start_date AS resolved_on
+FROM cases k JOIN processes p USING (process_id) JOIN one o USING (case_id)
+JOIN contracts c ON c.contract_id = k.contract_id
+WHERE p.name IN ('C1','C2','A3') AND k.priority = '{priority}'
+  AND c.start_date BETWEEN DATE '{start}' AND DATE '{end}'
+  AND EXISTS (SELECT 1 FROM step_details d WHERE d.header_id = o.header_id AND d.step = '01')
+"""
+
+# Reference SQL of the single-step cases ({where} limits the headers counted).
+SINGLE_STEP_CASES_SQL = """
+WITH hdr AS (SELECT DISTINCT * FROM step_headers {where})
+SELECT h.case_id, min(h.header_id) AS header_id FROM hdr h
+WHERE h.case_id IN (SELECT case_id FROM switch_cases)
+GROUP BY h.case_id HAVING count(*) = 1
+"""
+
+# Reference SQL of the enriched cases, for checking the plan.
+ENRICHED_CASES_SQL = """
+WITH cases AS (SELECT DISTINCT * FROM switch_cases),
+terms AS (
+  SELECT c.contract_id, v.version_id,
+         CASE WHEN v.version_id IS NULL THEN c.tariff_id ELSE v.tariff_id END AS tariff_id,
+         CASE WHEN v.version_id IS NULL THEN c.power_kw ELSE v.power_kw END AS power_kw
+  FROM contracts c LEFT JOIN contract_versions v ON v.contract_id = c.contract_id AND v.previous_id IS NULL)
+SELECT k.case_id, t.version_id AS first_version_id, p.name AS process, k.created_at, k.contract_id,
+       c.distributor_id, d.ref2 AS distributor_ref, d.name AS distributor_name,
+       pr.code AS province_code, pr.name AS province_name, tf.name AS tariff_name, tf.kind AS tariff_kind,
+       t.power_kw,
+       CASE WHEN t.power_kw > 0 AND t.power_kw <= 15 THEN '5' WHEN t.power_kw > 15 AND t.power_kw <= 50 THEN '4'
+            WHEN t.power_kw > 50 AND t.power_kw <= 450 THEN '3' WHEN t.power_kw > 450 AND t.power_kw <= 10000 THEN '2'
+            WHEN t.power_kw > 10000 AND t.power_kw <= 1e9 THEN '1' END AS point_type,
+       k.created_at + CASE WHEN tf.kind = 'AT' THEN INTERVAL 15 DAY ELSE INTERVAL 7 DAY END AS deadline,
+       k.closed_at, k.priority, c.start_date AS contract_start
+FROM cases k
+LEFT JOIN processes p USING (process_id)
+LEFT JOIN supply_points sp ON sp.supply_point_id = k.supply_point_id
+LEFT JOIN municipalities m ON m.municipality_id = sp.municipality_id
+LEFT JOIN provinces pr ON pr.province_id = m.province_id
+LEFT JOIN contracts c ON c.contract_id = k.contract_id
+LEFT JOIN distributors d ON d.distributor_id = c.distributor_id
+LEFT JOIN terms t ON t.contract_id = c.contract_id
+LEFT JOIN tariffs tf ON tf.tariff_id = t.tariff_id
+"""
+
 ENRICHED_COLUMNS = [
     "case_id",
     "version_id",

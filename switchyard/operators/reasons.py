@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 
 from switchyard.sources.tables import SwitchingTables
 
+# Reference SQL of the reason per rejected answer header.
+REJECT_REASON_PER_HEADER_SQL = """
+WITH det AS (SELECT DISTINCT * FROM step_details WHERE step = '02' AND rejected),
+ids AS (SELECT header_id, unnest(reject_reason_ids) AS reason_id FROM det),
+known AS (SELECT i.header_id, r.reason_id, r.code FROM ids i JOIN reject_reasons r USING (reason_id))
+SELECT h.header_id, coalesce(min(k.code), '99') AS reason, count(DISTINCT k.reason_id) AS n_reasons
+FROM (SELECT DISTINCT header_id FROM det) h LEFT JOIN known k USING (header_id)
+GROUP BY h.header_id
+"""
+
 NO_REASON = "99"
 
 

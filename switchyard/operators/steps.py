@@ -15,6 +15,35 @@ from pyspark.sql import functions as F
 from switchyard.functions.scalars import REQUEST_PROCESSES, change_type, step_name
 from switchyard.sources.tables import SwitchingTables
 
+# Reference SQL of the closing events, for checking the plan.
+CLOSING_EVENTS_SQL = """
+WITH det AS (SELECT DISTINCT * FROM step_details), hdr AS (SELECT DISTINCT * FROM step_headers)
+SELECT d.detail_id, h.case_id,
+  CASE WHEN (d.process IN ('C1','C2','A3') AND d.step = '05') OR (d.process = 'C2' AND d.step = '07')
+       THEN 'activation' ELSE 'cancellation' END AS kind,
+  CASE WHEN (d.process IN ('C1','C2','A3') AND d.step = '05') OR (d.process = 'C2' AND d.step = '07')
+       THEN d.activated_on ELSE d.accepted_on END AS event_on,
+  d.rejected
+FROM det d JOIN hdr h USING (header_id)
+WHERE (d.process IN ('C1','C2','A3') AND d.step = '05') OR (d.process = 'C2' AND d.step = '07')
+   OR (d.process IN ('C1','C2') AND d.step = '09') OR (d.process = 'A3' AND d.step = '07')
+"""
+
+# Reference SQL of the step catalogue of all processes.
+STEP_CATALOG_SQL = """
+SELECT p.process_id, p.name AS process, s.step, p.name || '_' || s.step AS step_name
+FROM processes p LEFT JOIN (SELECT DISTINCT process, step FROM step_details) s ON s.process = p.name
+"""
+
+# Reference SQL of the step log, for checking the plan.
+STEP_LOG_SQL = """
+WITH det AS (SELECT DISTINCT * FROM step_details), hdr AS (SELECT DISTINCT * FROM step_headers)
+SELECT d.detail_id, d.header_id, h.case_id, d.process, d.step, d.process || '_' || d.step AS step_name,
+       CASE WHEN d.process IN ('C1','C2') THEN 'C3' WHEN d.process IN ('A3','B1') THEN 'C4' END AS change_type,
+       d.created_at, d.accepted_on, d.activated_on, d.rejected
+FROM det d LEFT JOIN hdr h USING (header_id)
+"""
+
 DETAIL_FIELDS = ("header_id", "process", "step", "created_at", "accepted_on", "activated_on", "rejected")
 
 

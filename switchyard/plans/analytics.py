@@ -17,6 +17,16 @@ from switchyard.plans.casework import case_lifecycle_timeline
 from switchyard.plans.summaries import CELL, placed_rows, summary, summary_rows
 from switchyard.sources.tables import SwitchingTables
 
+# Reference SQL of the supply point switch histories.
+SUPPLY_POINT_SWITCH_HISTORY_SQL = """
+WITH k AS (SELECT DISTINCT * FROM switch_cases)
+SELECT sp.supply_point_id, sp.cups, count(DISTINCT k.case_id) AS n_cases, count(DISTINCT k.contract_id) AS n_contracts,
+       count(DISTINCT c.distributor_id) AS n_distributors, min(k.created_at) AS first_case_at, max(k.created_at) AS last_case_at
+FROM supply_points sp JOIN k ON k.supply_point_id = sp.supply_point_id
+LEFT JOIN contracts c ON c.contract_id = k.contract_id
+GROUP BY sp.supply_point_id, sp.cups
+"""
+
 
 def _tagged(tables: SwitchingTables, kinds, first: str, last: str) -> DataFrame:
     return placed_rows(tables, kinds, first, last).select(

@@ -6,18 +6,10 @@ import pytest
 
 from switchyard import jobs
 from switchyard.sources.tables import SwitchingTables
+from switchyard.plans.audits import BUSY_CASE_AUDIT_SQL, CLOSING_CONSISTENCY_AUDIT_SQL, CONTRACT_START_AUDIT_SQL, DISTRIBUTOR_CODE_CONFLICTS_SQL, LATE_STEP_CORRECTIONS_SQL, STEP_ANOMALIES_SQL
+from switchyard.plans.analytics import SUPPLY_POINT_SWITCH_HISTORY_SQL
 from tests.conftest import assert_same_rows, folder, rows_of_duck, rows_of_spark
 
-STEP_ANOMALIES_SQL = """
-WITH hdr AS (SELECT DISTINCT header_id, case_id FROM step_headers),
-n AS (SELECT header_id, count(DISTINCT detail_id) AS n FROM step_details GROUP BY header_id)
-SELECT h.header_id, h.case_id, coalesce(n.n, 0) AS n_details,
-       CASE WHEN n.n IS NULL THEN 'no_detail' ELSE 'several_details' END AS problem
-FROM hdr h LEFT JOIN n USING (header_id) WHERE n.n IS NULL OR n.n > 1
-UNION ALL
-SELECT n.header_id, NULL, n.n, 'no_header' FROM n WHERE header_id NOT IN (SELECT header_id FROM hdr)
-"""
-
 DUPLICATES_SQL = """
 SELECT '{t}' AS table_name, {k} AS id, count(*) AS n_rows,
        count(DISTINCT md5(CAST(to_json(x) AS VARCHAR))) AS n_distinct,
@@ -25,70 +17,6 @@ SELECT '{t}' AS table_name, {k} AS id, count(*) AS n_rows,
 FROM {t} x GROUP BY {k} HAVING count(*) > 1
 """
 
-BUSY_SQL = """
-WITH hdr AS (SELECT DISTINCT * FROM step_headers)
-SELECT h.case_id, p.name AS process, count(*) AS n_headers, min(h.created_at) AS first_at, max(h.created_at) AS last_at
-FROM hdr h LEFT JOIN (SELECT DISTINCT case_id, process_id FROM switch_cases) k USING (case_id)
-LEFT JOIN processes p USING (process_id)
-GROUP BY h.case_id, p.name HAVING count(*) > {n}
-"""
-
-LATE_SQL = """
-WITH det AS (SELECT DISTINCT * FROM step_details),
-ev AS (SELECT *, CASE WHEN step IN ('02','09') THEN CAST(accepted_on AS TIMESTAMP)
-                      WHEN step IN ('05','06','07') THEN CAST(activated_on AS TIMESTAMP)
-                      WHEN step = '01' THEN created_at END AS e FROM det)
-SELECT strftime(e, '%Y-%m') AS month, process || '_' || step AS step_name, count(*) AS n_late
-FROM ev WHERE e IS NOT NULL AND written_at > date_trunc('month', e) + INTERVAL 1 MONTH + INTERVAL {lag} DAY
-GROUP BY ALL
-"""
-
-HISTORY_SQL = """
-WITH k AS (SELECT DISTINCT * FROM switch_cases)
-SELECT sp.supply_point_id, sp.cups, count(DISTINCT k.case_id) AS n_cases, count(DISTINCT k.contract_id) AS n_contracts,
-       count(DISTINCT c.distributor_id) AS n_distributors, min(k.created_at) AS first_case_at, max(k.created_at) AS last_case_at
-FROM supply_points sp JOIN k ON k.supply_point_id = sp.supply_point_id
-LEFT JOIN contracts c ON c.contract_id = k.contract_id
-GROUP BY sp.supply_point_id, sp.cups
-"""
-
-CONFLICTS_SQL = """
-SELECT d.ref2, count(*) AS n_distributors, list_sort(list(d.distributor_id)) AS distributor_ids,
-       (SELECT count(*) FROM contracts c WHERE c.distributor_id IN
-            (SELECT distributor_id FROM distributors d2 WHERE d2.ref2 IS NOT DISTINCT FROM d.ref2)) AS n_contracts
-FROM distributors d GROUP BY d.ref2 HAVING count(*) > 1 OR d.ref2 IS NULL
-"""
-
-CONSISTENCY_SQL = """
-WITH k AS (SELECT DISTINCT * FROM switch_cases), hdr AS (SELECT DISTINCT * FROM step_headers),
-det AS (SELECT DISTINCT * FROM step_details),
-last AS (SELECT case_id, max(created_at) AS last_step_at FROM hdr GROUP BY case_id),
-outc AS (SELECT DISTINCT h.case_id FROM det d JOIN hdr h USING (header_id)
-         WHERE d.step = '02' OR (d.process IN ('C1','C2','A3') AND d.step = '05') OR (d.process = 'C2' AND d.step = '07')
-            OR (d.process IN ('C1','C2') AND d.step = '09') OR (d.process = 'A3' AND d.step = '07')
-            OR (d.process IN ('C1','C2') AND d.step = '06') OR (d.process = 'B1' AND d.step = '05'))
-SELECT k.case_id, 'closed_before_last_step' AS problem, k.closed_at, l.last_step_at
-FROM k JOIN last l USING (case_id) WHERE k.closed_at < l.last_step_at
-UNION ALL
-SELECT k.case_id, 'closed_without_outcome', k.closed_at, l.last_step_at
-FROM k LEFT JOIN last l USING (case_id)
-WHERE k.closed_at IS NOT NULL AND k.case_id NOT IN (SELECT case_id FROM outc) AND coalesce(k.priority NOT IN ('4','5'), true)
-UNION ALL
-SELECT k.case_id, 'no_steps', k.closed_at, NULL FROM k WHERE k.case_id NOT IN (SELECT case_id FROM hdr)
-"""
-
-START_SQL = """
-WITH k AS (SELECT DISTINCT * FROM switch_cases), hdr AS (SELECT DISTINCT * FROM step_headers),
-det AS (SELECT DISTINCT * FROM step_details),
-act AS (SELECT k.contract_id, min(d.activated_on) AS first_activation
-        FROM det d JOIN hdr h USING (header_id) JOIN k USING (case_id)
-        WHERE (d.process IN ('C1','C2','A3') AND d.step = '05') OR (d.process = 'C2' AND d.step = '07')
-        GROUP BY k.contract_id)
-SELECT c.contract_id, c.start_date, a.first_activation, c.start_date - a.first_activation AS diff_days
-FROM contracts c LEFT JOIN act a USING (contract_id)
-WHERE c.start_date IS NOT NULL OR a.contract_id IS NOT NULL
-"""
-
 
 @pytest.fixture(scope="module")
 def odd_path():
@@ -130,27 +58,27 @@ def test_duplicate_row_audit_tells_null_placement_apart(spark, tmp_path):
 
 
 def test_busy_case_audit(spark, duck_odd, odd_path):
-    _check(duck_odd, jobs.busy_case_audit(spark, odd_path, 5), BUSY_SQL.format(n=5))
+    _check(duck_odd, jobs.busy_case_audit(spark, odd_path, 5), BUSY_CASE_AUDIT_SQL.format(n=5))
 
 
 def test_late_step_corrections(spark, duck_odd, odd_path):
-    _check(duck_odd, jobs.late_step_corrections(spark, odd_path, 5), LATE_SQL.format(lag=5))
+    _check(duck_odd, jobs.late_step_corrections(spark, odd_path, 5), LATE_STEP_CORRECTIONS_SQL.format(lag=5))
 
 
 def test_supply_point_switch_history(spark, duck_odd, odd_path):
-    _check(duck_odd, jobs.supply_point_switch_history(spark, odd_path), HISTORY_SQL)
+    _check(duck_odd, jobs.supply_point_switch_history(spark, odd_path), SUPPLY_POINT_SWITCH_HISTORY_SQL)
 
 
 def test_distributor_code_conflicts(spark, duck_odd, odd_path):
-    _check(duck_odd, jobs.distributor_code_conflicts(spark, odd_path), CONFLICTS_SQL)
+    _check(duck_odd, jobs.distributor_code_conflicts(spark, odd_path), DISTRIBUTOR_CODE_CONFLICTS_SQL)
 
 
 def test_closing_consistency_audit(spark, duck_odd, odd_path):
-    _check(duck_odd, jobs.closing_consistency_audit(spark, odd_path), CONSISTENCY_SQL)
+    _check(duck_odd, jobs.closing_consistency_audit(spark, odd_path), CLOSING_CONSISTENCY_AUDIT_SQL)
 
 
 def test_contract_start_audit(spark, duck_odd, odd_path):
-    _check(duck_odd, jobs.contract_start_audit(spark, odd_path), START_SQL)
+    _check(duck_odd, jobs.contract_start_audit(spark, odd_path), CONTRACT_START_AUDIT_SQL)
 
 
 def test_orphan_reference_audit(spark, duck_odd, odd_path):

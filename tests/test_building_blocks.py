@@ -9,103 +9,12 @@ import pytest
 from switchyard import jobs
 from switchyard.operators import contracts
 from switchyard.plans import audits
+from switchyard.operators.cases import ENRICHED_CASES_SQL, MANUAL_RESOLUTIONS_SQL, OPEN_CASES_AS_OF_SQL, SINGLE_STEP_CASES_SQL
+from switchyard.operators.steps import CLOSING_EVENTS_SQL, STEP_CATALOG_SQL, STEP_LOG_SQL
+from switchyard.operators.reasons import REJECT_REASON_PER_HEADER_SQL
+from switchyard.functions.codes import REGULATOR_TARIFF_CODES_SQL
 from tests.conftest import assert_same_rows, folder, rows_of_duck, rows_of_spark
 
-ENRICHED_SQL = """
-WITH cases AS (SELECT DISTINCT * FROM switch_cases),
-terms AS (
-  SELECT c.contract_id, v.version_id,
-         CASE WHEN v.version_id IS NULL THEN c.tariff_id ELSE v.tariff_id END AS tariff_id,
-         CASE WHEN v.version_id IS NULL THEN c.power_kw ELSE v.power_kw END AS power_kw
-  FROM contracts c LEFT JOIN contract_versions v ON v.contract_id = c.contract_id AND v.previous_id IS NULL)
-SELECT k.case_id, t.version_id AS first_version_id, p.name AS process, k.created_at, k.contract_id,
-       c.distributor_id, d.ref2 AS distributor_ref, d.name AS distributor_name,
-       pr.code AS province_code, pr.name AS province_name, tf.name AS tariff_name, tf.kind AS tariff_kind,
-       t.power_kw,
-       CASE WHEN t.power_kw > 0 AND t.power_kw <= 15 THEN '5' WHEN t.power_kw > 15 AND t.power_kw <= 50 THEN '4'
-            WHEN t.power_kw > 50 AND t.power_kw <= 450 THEN '3' WHEN t.power_kw > 450 AND t.power_kw <= 10000 THEN '2'
-            WHEN t.power_kw > 10000 AND t.power_kw <= 1e9 THEN '1' END AS point_type,
-       k.created_at + CASE WHEN tf.kind = 'AT' THEN INTERVAL 15 DAY ELSE INTERVAL 7 DAY END AS deadline,
-       k.closed_at, k.priority, c.start_date AS contract_start
-FROM cases k
-LEFT JOIN processes p USING (process_id)
-LEFT JOIN supply_points sp ON sp.supply_point_id = k.supply_point_id
-LEFT JOIN municipalities m ON m.municipality_id = sp.municipality_id
-LEFT JOIN provinces pr ON pr.province_id = m.province_id
-LEFT JOIN contracts c ON c.contract_id = k.contract_id
-LEFT JOIN distributors d ON d.distributor_id = c.distributor_id
-LEFT JOIN terms t ON t.contract_id = c.contract_id
-LEFT JOIN tariffs tf ON tf.tariff_id = t.tariff_id
-"""
-
-STEP_LOG_SQL = """
-WITH det AS (SELECT DISTINCT * FROM step_details), hdr AS (SELECT DISTINCT * FROM step_headers)
-SELECT d.detail_id, d.header_id, h.case_id, d.process, d.step, d.process || '_' || d.step AS step_name,
-       CASE WHEN d.process IN ('C1','C2') THEN 'C3' WHEN d.process IN ('A3','B1') THEN 'C4' END AS change_type,
-       d.created_at, d.accepted_on, d.activated_on, d.rejected
-FROM det d LEFT JOIN hdr h USING (header_id)
-"""
-
-STEP_CATALOG_SQL = """
-SELECT p.process_id, p.name AS process, s.step, p.name || '_' || s.step AS step_name
-FROM processes p LEFT JOIN (SELECT DISTINCT process, step FROM step_details) s ON s.process = p.name
-"""
-
-REASON_SQL = """
-WITH det AS (SELECT DISTINCT * FROM step_details WHERE step = '02' AND rejected),
-ids AS (SELECT header_id, unnest(reject_reason_ids) AS reason_id FROM det),
-known AS (SELECT i.header_id, r.reason_id, r.code FROM ids i JOIN reject_reasons r USING (reason_id))
-SELECT h.header_id, coalesce(min(k.code), '99') AS reason, count(DISTINCT k.reason_id) AS n_reasons
-FROM (SELECT DISTINCT header_id FROM det) h LEFT JOIN known k USING (header_id)
-GROUP BY h.header_id
-"""
-
-SINGLE_STEP_SQL = """
-WITH hdr AS (SELECT DISTINCT * FROM step_headers {where})
-SELECT h.case_id, min(h.header_id) AS header_id FROM hdr h
-WHERE h.case_id IN (SELECT case_id FROM switch_cases)
-GROUP BY h.case_id HAVING count(*) = 1
-"""
-
-MANUAL_SQL = """
-WITH cases AS (SELECT DISTINCT * FROM switch_cases), hdr AS (SELECT DISTINCT * FROM step_headers),
-one AS (SELECT case_id, min(header_id) AS header_id FROM hdr GROUP BY case_id HAVING count(*) = 1)
-SELECT k.case_id, o.header_id, p.name AS process, c.start_date AS resolved_on
-FROM cases k JOIN processes p USING (process_id) JOIN one o USING (case_id)
-JOIN contracts c ON c.contract_id = k.contract_id
-WHERE p.name IN ('C1','C2','A3') AND k.priority = '{priority}'
-  AND c.start_date BETWEEN DATE '{start}' AND DATE '{end}'
-  AND EXISTS (SELECT 1 FROM step_details d WHERE d.header_id = o.header_id AND d.step = '01')
-"""
-
-OPEN_SQL = """
-SELECT DISTINCT k.case_id, k.closed_at, c.start_date AS contract_start
-FROM switch_cases k LEFT JOIN contracts c USING (contract_id)
-WHERE (k.closed_at IS NULL OR k.closed_at > TIMESTAMP '{t}')
-  AND (c.start_date IS NULL OR CAST(c.start_date AS TIMESTAMP) > TIMESTAMP '{t}')
-"""
-
-CLOSING_SQL = """
-WITH det AS (SELECT DISTINCT * FROM step_details), hdr AS (SELECT DISTINCT * FROM step_headers)
-SELECT d.detail_id, h.case_id,
-  CASE WHEN (d.process IN ('C1','C2','A3') AND d.step = '05') OR (d.process = 'C2' AND d.step = '07')
-       THEN 'activation' ELSE 'cancellation' END AS kind,
-  CASE WHEN (d.process IN ('C1','C2','A3') AND d.step = '05') OR (d.process = 'C2' AND d.step = '07')
-       THEN d.activated_on ELSE d.accepted_on END AS event_on,
-  d.rejected
-FROM det d JOIN hdr h USING (header_id)
-WHERE (d.process IN ('C1','C2','A3') AND d.step = '05') OR (d.process = 'C2' AND d.step = '07')
-   OR (d.process IN ('C1','C2') AND d.step = '09') OR (d.process = 'A3' AND d.step = '07')
-"""
-
-TARIFF_SQL = """
-SELECT tariff_id, name, CASE name WHEN '2.0A' THEN '1' WHEN '2.1A' THEN '1T' WHEN '2.0DHA' THEN '2'
-  WHEN '2.0DHS' THEN '2S' WHEN '2.1DHA' THEN '2T' WHEN '2.1DHS' THEN '2V' WHEN '3.0A' THEN '3'
-  WHEN '3.1A' THEN '4' WHEN '3.1A LB' THEN '4' WHEN '6.1A' THEN '5' WHEN '6.1B' THEN '5T'
-  WHEN '6.2' THEN '6' WHEN '6.3' THEN '7' WHEN '6.4' THEN '8' WHEN '6.5' THEN '9' END AS code
-FROM tariffs
-"""
-
 
 def _check(spark, con, df, sql):
     assert_same_rows(rows_of_spark(df, df.columns), rows_of_duck(con, sql, df.columns))
@@ -119,7 +28,7 @@ def odd_path():
 def test_enriched_cases(spark, duck_odd, odd_path):
     df = jobs.enriched_cases(spark, odd_path)
     assert df.columns[:2] == ["case_id", "first_version_id"]
-    _check(spark, duck_odd, df, ENRICHED_SQL)
+    _check(spark, duck_odd, df, ENRICHED_CASES_SQL)
 
 
 def test_step_log(spark, duck_odd, odd_path):
@@ -140,33 +49,33 @@ def test_contract_terms(spark, duck_odd, odd_path, which):
 
 
 def test_reject_reason_per_header(spark, duck_odd, odd_path):
-    _check(spark, duck_odd, jobs.reject_reason_per_header(spark, odd_path), REASON_SQL)
+    _check(spark, duck_odd, jobs.reject_reason_per_header(spark, odd_path), REJECT_REASON_PER_HEADER_SQL)
 
 
 def test_single_step_cases(spark, duck_odd, odd_path):
-    _check(spark, duck_odd, jobs.single_step_cases(spark, odd_path), SINGLE_STEP_SQL.format(where=""))
+    _check(spark, duck_odd, jobs.single_step_cases(spark, odd_path), SINGLE_STEP_CASES_SQL.format(where=""))
     t = dt.datetime(2015, 1, 1)
     _check(
         spark,
         duck_odd,
         jobs.single_step_cases(spark, odd_path, t),
-        SINGLE_STEP_SQL.format(where="WHERE message_at <= TIMESTAMP '2015-01-01 00:00:00'"),
+        SINGLE_STEP_CASES_SQL.format(where="WHERE message_at <= TIMESTAMP '2015-01-01 00:00:00'"),
     )
 
 
 @pytest.mark.parametrize("priority", ["4", "5"])
 def test_manual_resolutions(spark, duck_odd, odd_path, priority):
     df = jobs.manual_resolutions(spark, odd_path, "2015-03", priority)
-    _check(spark, duck_odd, df, MANUAL_SQL.format(priority=priority, start="2015-03-01", end="2015-04-01"))
+    _check(spark, duck_odd, df, MANUAL_RESOLUTIONS_SQL.format(priority=priority, start="2015-03-01", end="2015-04-01"))
 
 
 def test_open_cases_as_of(spark, duck_odd, odd_path):
     t = dt.datetime(2015, 7, 1)
-    _check(spark, duck_odd, jobs.open_cases_as_of(spark, odd_path, t), OPEN_SQL.format(t="2015-07-01 00:00:00"))
+    _check(spark, duck_odd, jobs.open_cases_as_of(spark, odd_path, t), OPEN_CASES_AS_OF_SQL.format(t="2015-07-01 00:00:00"))
 
 
 def test_closing_events(spark, duck_odd, odd_path):
-    _check(spark, duck_odd, jobs.closing_events(spark, odd_path), CLOSING_SQL)
+    _check(spark, duck_odd, jobs.closing_events(spark, odd_path), CLOSING_EVENTS_SQL)
 
 
 def test_cases_per_process(spark, duck_odd, odd_path):
@@ -175,6 +84,6 @@ def test_cases_per_process(spark, duck_odd, odd_path):
 
 def test_regulator_tariff_codes(spark, duck_odd, odd_path):
     df = jobs.regulator_tariff_codes(spark, odd_path)
-    _check(spark, duck_odd, df, TARIFF_SQL)
+    _check(spark, duck_odd, df, REGULATOR_TARIFF_CODES_SQL)
     codes = {r.name: r.code for r in df.collect()}
     assert codes.get(" 2.0A") is None and codes.get("2.0TD") is None and codes["2.0DHA"] == "2"

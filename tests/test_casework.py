@@ -7,27 +7,9 @@ from pyspark.sql import functions as F
 
 from switchyard import jobs
 from switchyard.schemas import PERSONAL_FIELDS
+from switchyard.plans.casework import CASE_LIFECYCLE_TIMELINE_SQL
 from tests.conftest import assert_same_rows, folder, rows_of_duck, rows_of_spark
 
-TIMELINE_SQL = """
-WITH k AS (SELECT DISTINCT * FROM switch_cases), hdr AS (SELECT DISTINCT * FROM step_headers),
-det AS (SELECT DISTINCT * FROM step_details),
-r AS (SELECT d.*, h.case_id, h.message_at FROM det d JOIN hdr h USING (header_id)),
-m AS (SELECT case_id,
-  min(created_at) FILTER (WHERE step = '01') AS requested_at,
-  min(accepted_on) FILTER (WHERE step = '02' AND rejected = false) AS answered_on,
-  min(message_at) FILTER (WHERE step = '02' AND rejected = true) AS rejected_at,
-  min(activated_on) FILTER (WHERE (process IN ('C1','C2','A3') AND step = '05') OR (process = 'C2' AND step = '07')) AS activated_on,
-  min(accepted_on) FILTER (WHERE ((process IN ('C1','C2') AND step = '09') OR (process = 'A3' AND step = '07')) AND rejected = false) AS cancelled_on,
-  min(activated_on) FILTER (WHERE (process IN ('C1','C2') AND step = '06') OR (process = 'B1' AND step = '05')) AS dropout_on
-  FROM r GROUP BY case_id)
-SELECT k.case_id, p.name AS process, k.created_at, m.requested_at, m.answered_on, m.rejected_at, m.activated_on,
-       m.cancelled_on, m.dropout_on,
-       date_sub('day', k.created_at, CAST(m.answered_on AS TIMESTAMP)) AS answer_days,
-       date_sub('day', k.created_at, CAST(m.activated_on AS TIMESTAMP)) AS activation_days
-FROM k LEFT JOIN processes p USING (process_id) LEFT JOIN m USING (case_id)
-"""
-
 
 @pytest.fixture(scope="module")
 def odd_path():
@@ -51,7 +33,7 @@ def test_mask_personal_data_brute_force(spark, odd_path):
 
 def test_case_lifecycle_timeline(spark, duck_odd, odd_path):
     df = jobs.case_lifecycle_timeline(spark, odd_path)
-    assert_same_rows(rows_of_spark(df, df.columns), rows_of_duck(duck_odd, TIMELINE_SQL, df.columns))
+    assert_same_rows(rows_of_spark(df, df.columns), rows_of_duck(duck_odd, CASE_LIFECYCLE_TIMELINE_SQL, df.columns))
 
 
 def test_unanswered_case_list_matches_summary(spark, odd_path):
