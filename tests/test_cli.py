@@ -17,4 +17,4 @@ def test_run_and_report(spark, tmp_path, capsys):
     main(["run", "sent_rollup", path, "--month", "2015-03", "--out", str(tmp_path / "rollup")])
     assert spark.read.parquet(str(tmp_path / "rollup")).count() > 0
     main(["report", path, "--month", "2015-03", "--out", str(tmp_path / "xml")])
-    assert os.listdir(tmp_path / "xml") == ["SI_R2-000_E_201503_01.xml"]
+    assert [f for f in os.listdir(tmp_path / "xml") if not f.startswith(".")] == ["SI_R2-000_E_201503_01.xml"]
