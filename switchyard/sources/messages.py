@@ -47,7 +47,7 @@ MESSAGE_SCHEMA = T.StructType(
 AUDIT_COLUMNS = ["message_id", "well_formed", "valid", "problems"]
 
 
-def _checks(header: Column) -> list[tuple[str, Column]]:
+def _field_checks(header: Column) -> list[tuple[str, Column]]:
     """(problem, failing condition) for each header field."""
     def field(name):
         return header[name]
@@ -75,7 +75,7 @@ def xml_audit(messages: DataFrame, id_col: str = "message_id", xml_col: str = "x
         ).alias("m"),
     )
     well_formed = F.col(f"m.{CORRUPT}").isNull() & F.col("m").isNotNull()
-    checks = _checks(F.col("m.Cabecera"))
+    checks = _field_checks(F.col("m.Cabecera"))
     problems = F.concat_ws(
         ",",
         F.when(~well_formed, F.lit("malformed")),

@@ -1,4 +1,4 @@
-"""Learned views, judged on held-out data."""
+"""Learned views, measured on held-out data."""
 
 from __future__ import annotations
 
