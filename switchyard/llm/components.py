@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchyard.llm.tables import kept
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` of every node of ``links`` (``a``, ``b``); a component is named by its smallest node.
@@ -14,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     is only ever counted against a minimum, so no group has to fit into one task.
     Each pass is written to the checkpoint folder.
     """
-    edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = kept(links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -23,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
         large = large.where(F.col("a") != F.col("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("b", "low"), F.struct(F.col("a").alias("b"), "low"))).alias("e"))
-        edges = small.select(F.col("e.b").alias("a"), F.col("e.low").alias("b")).where(F.col("a") != F.col("b")).distinct().checkpoint()
+        edges = kept(small.select(F.col("e.b").alias("a"), F.col("e.low").alias("b")).where(F.col("a") != F.col("b")).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

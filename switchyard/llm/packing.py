@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.llm import textbytes as tb
-from switchyard.llm.tables import read
+from switchyard.llm.tables import kept, read
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How a byte-level BPE of this family splits texts before merging.
@@ -158,7 +158,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, slack: int = SLACK) -> Dat
     items = pieces.where(F.col("length") < capacity).select(F.col("length").cast("int").alias("size"), F.array(member).alias("members"))
     done, left, parts = [whole], None, items.rdd.getNumPartitions()
     while True:
-        bins = items.mapInArrow(_pack_partition(capacity), _BIN).checkpoint()
+        bins = kept(items.mapInArrow(_pack_partition(capacity), _BIN))
         count, before = bins.where(F.col("size") < capacity - slack).count(), left
         left = count
         if parts == 1 or (before is not None and parts <= -(-before // TASK_ITEMS) and left > 0.99 * before):
@@ -188,4 +188,4 @@ def packed_documents(spark: SparkSession, path: str, ranks_file: str | None = No
 
 def pack_texts(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return pack(token_pieces(docs, ranks_file).checkpoint())
+    return pack(kept(token_pieces(docs, ranks_file)))

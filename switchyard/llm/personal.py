@@ -143,7 +143,7 @@ def mask(text: str) -> str:
 
 
 def mask_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with personal data masked in ``text``; nulls and all other columns stay as they are."""
+    """``docs`` with personal data masked in ``text``; nulls and all other columns but the length ``n_chars`` stay as they are."""
 
     def run(batches):
         for batch in batches:
@@ -151,7 +151,8 @@ def mask_texts(docs: DataFrame, text: str = "text") -> DataFrame:
             masked = [None if t is None else mask(t) for t in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(masked, batch.schema.field(at).type))
 
-    return docs.mapInArrow(run, docs.schema)
+    masked = docs.mapInArrow(run, docs.schema)
+    return masked.withColumn("n_chars", F.coalesce(F.length(text).cast("long"), "n_chars")) if "n_chars" in docs.columns else masked
 
 
 def personal_data(spark: SparkSession, path: str) -> DataFrame:

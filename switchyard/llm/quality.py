@@ -201,6 +201,14 @@ def learn_line_field(docs: DataFrame, labels: DataFrame, documents: int = TRAINI
     return fit_line_field(texts)
 
 
+def _verdict(data: np.ndarray, offsets: np.ndarray, field: LineField, share: float) -> tuple[np.ndarray, ...]:
+    counts, features, words, first = measure(data, offsets)
+    total = np.concatenate([[0], np.cumsum(words * field.viterbi(features, first))])
+    content = (total[first[1:]] - total[first[:-1]]) / np.maximum(counts[:, 0], 1)
+    failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED * counts[:, 0])
+    return counts, failed, content, ~failed & (content >= share)
+
+
 def judge(docs: DataFrame, field: LineField, share: float = CONTENT_SHARE) -> DataFrame:
     """Counts, ``base_failed``, ``content_share`` and ``kept`` of every whole text.
 
@@ -211,17 +219,27 @@ def judge(docs: DataFrame, field: LineField, share: float = CONTENT_SHARE) -> Da
     def run(batches):
         for batch in batches:
             for i, j, data, offsets in tb.slices(batch.column(1)):
-                counts, features, words, first = measure(data, offsets)
-                total = np.concatenate([[0], np.cumsum(words * field.viterbi(features, first))])
-                content = (total[first[1:]] - total[first[:-1]]) / np.maximum(counts[:, 0], 1)
-                failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED * counts[:, 0])
-                columns = [batch.column(0).slice(i, j - i), *map(pa.array, counts.T.astype(np.int64)), pa.array(failed), pa.array(content), pa.array(~failed & (content >= share))]
+                counts, failed, content, good = _verdict(data, offsets, field, share)
+                columns = [batch.column(0).slice(i, j - i), *map(pa.array, counts.T.astype(np.int64)), pa.array(failed), pa.array(content), pa.array(good)]
                 yield pa.record_batch(columns, ["doc_id", *_COUNTS, "base_failed", "content_share", "kept"])
 
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in _COUNTS) + ", base_failed boolean, content_share double, kept boolean"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def keep_good_texts(docs: DataFrame, field: LineField, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is kept, unchanged."""
+
+    def run(batches):
+        for batch in batches:
+            at, keep = batch.schema.get_field_index(text), [np.empty(0, bool)]
+            for _, _, data, offsets in tb.slices(batch.column(at)):
+                keep.append(_verdict(data, offsets, field, CONTENT_SHARE)[3])
+            yield batch.filter(pa.array(np.concatenate(keep)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_verdicts(spark: SparkSession, path: str) -> DataFrame:
     """The verdict on every document, by a line labeller that learns from the labelled ones."""
     docs = read(spark, path, "documents")

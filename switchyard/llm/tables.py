@@ -1,9 +1,31 @@
-"""Reading the corpus tables."""
+"""Reading the corpus tables and keeping intermediate ones."""
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{table}.parquet")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, named by ``spark.checkpoint.dir``.
+
+    A session on one machine that names none gets a temporary one.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="corpus-")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def kept(table: DataFrame) -> DataFrame:
+    """The table, computed once and written to the shared folder, so that a lost executor loses none of it."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
