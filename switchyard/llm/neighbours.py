@@ -27,7 +27,7 @@ from switchyard.llm.tables import kept, read
 SHINGLE = 5
 PERCENT = 80
 #: Rounds in which the candidates of a token are compared with one of them.
-STAR_ROUNDS = 2
+STAR_ROUNDS = 3
 
 _INDEX = "part int, sets binary, sizes binary, counts binary, tokens binary, ranks binary"
 _HASH = np.uint64((1 << 48) - 1)
@@ -182,6 +182,28 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(percent), "a long, b long")
 
 
+def _telling(members: DataFrame) -> DataFrame:
+    """Without tokens whose sets are all connected, and with one token of those that the very same sets have."""
+    same = [F.bit_xor(F.xxhash64("set", F.lit(i))).alias(f"same{i}") for i in range(2)]
+    tokens = members.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), *same).where("low < high")
+    return members.join(tokens.groupBy("same0", "same1").agg(F.min("token").alias("token")).select("token"), "token", "left_semi")
+
+
+def _with_hubs(members: DataFrame, turn: int) -> DataFrame:
+    """Each set with one other: the first of each token's sets, in an order of this turn, that most of its tokens lead to."""
+    first = F.min(F.struct(F.xxhash64("set", F.lit(turn)).alias("order"), F.col("set").alias("b"), F.col("size").alias("n"), F.col("group").alias("h")))
+    led = members.join(members.groupBy("token").agg(first.alias("hub")), "token").groupBy("set", "size", "group", "hub").count()
+    best = led.where(F.col("group") != F.col("hub.h")).groupBy("set", "size", "group").agg(F.max(F.struct("count", "hub")).alias("best"))
+    return best.select(F.col("set").alias("a"), F.col("size").alias("m"), F.col("group").alias("g"), "best.hub.b", "best.hub.n", "best.hub.h")
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of sets that share a token and aren't connected."""
+    sides = (("a", "m", "g"), ("b", "n", "h"))
+    left, right = (members.select("token", F.col("set").alias(a), F.col("size").alias(m), F.col("group").alias(g)) for a, m, g in sides)
+    return left.join(right, "token").where("g < h")
+
+
 def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE, star_rounds: int = STAR_ROUNDS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row.
 
@@ -192,29 +214,23 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = lambda of: 1 << max(0, math.ceil(math.log2(max(1, total / of))))
-    ranges, buckets = parts(32 << 20), parts(32 << 20)
+    ranges, buckets = parts(16 << 20), parts(32 << 20)
     index = docs.select("text").where(F.col("text").isNotNull()).mapInArrow(_send_tokens(size, ranges), _INDEX)
     shared = index.groupBy("part").applyInArrow(_shared_tokens(buckets), _INDEX)
     sets = kept(shared.groupBy("part").applyInArrow(_prefixes(percent), _PREFIXES))
 
     postings = sets.select("set", "size", F.explode("first").alias("token"))
-    links, groups = None, None
+    groups = None
     for turn in range(star_rounds + 1):
         members = postings.withColumn("group", F.col("set"))
         if groups is not None:
             members = postings.join(groups, postings["set"] == groups["node"], "left").select("set", "size", "token", F.coalesce("component", "set").alias("group"))
-        if turn < star_rounds:
-            hub = members.groupBy("token").agg(F.min(F.struct(F.xxhash64("set", F.lit(turn)).alias("order"), "set", "size", "group")).alias("hub"))
-            pairs = members.join(hub, "token").select(F.col("set").alias("a"), F.col("hub.set").alias("b"), F.col("size").alias("m"), F.col("hub.size").alias("n"), F.col("group").alias("g"), F.col("hub.group").alias("h"))
-        else:
-            several = members.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
-            members = members.join(several, "token", "left_semi")
-            left, right = (members.select("token", F.col("set").alias(a), F.col("size").alias(m), F.col("group").alias(g)) for a, m, g in (("a", "m", "g"), ("b", "n", "h")))
-            pairs = left.join(right, "token").where("g < h")
+        members = _telling(members)
+        pairs = _with_hubs(members, turn) if turn < star_rounds else _all_pairs(members)
         close = (100 * F.least("m", "n") >= percent * F.greatest("m", "n")) & (F.col("g") != F.col("h"))
-        found = kept(_compare(pairs.where(close).select("a", "b").distinct(), sets, percent))
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
+        links = kept(_compare(pairs.where(close).select("a", "b").distinct(), sets, percent))
+        # What is known so far goes on as one link for each set, not as all that were found.
+        groups = components(links if groups is None else links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     rows = shingle_sets(docs, size)
     lowest = rows.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("low")).join(groups, F.col("set") == F.col("node"), "left")
