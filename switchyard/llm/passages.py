@@ -22,12 +22,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.llm import textbytes as tb
 
 _SLICE = 1 << 18
+_PACK, _UNPACK = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 _MARKS = "part int, keys binary, counts binary, marks binary"
 _SEGMENTS = "part int, keys binary, ids binary, docs binary, starts binary, lengths binary, symbols binary"
 _SPANS = "part int, keys binary, starts binary, ends binary"
@@ -44,7 +46,13 @@ class Shard:
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """One segment of each content, and for every segment its content."""
         ends = np.cumsum(self.lengths)
-        hashes = tb.span_hashes(tb.rolling(tb.mix(self.symbols.astype(np.uint64) + np.uint64(1))), ends - self.lengths, ends)
+        hashes, i = np.empty(len(ends), np.uint64), 0
+        while i < len(ends):  # in parts, as hashing takes many times the memory of the symbols
+            start = ends[i] - self.lengths[i]
+            j = max(i + 1, int(np.searchsorted(ends, start + _SLICE, "right")))
+            sums = tb.rolling(tb.mix(self.symbols[start : ends[j - 1]].astype(np.uint64) + np.uint64(1)))
+            hashes[i:j] = tb.span_hashes(sums, ends[i:j] - self.lengths[i:j] - start, ends[i:j] - start)
+            i = j
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         return first, which
 
@@ -104,12 +112,13 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
     names = [c.split()[0] for c in schema.split(", ")]
     columns = list(zip(*rows)) or [()] * len(names)
     types = [pa.int32() if n == "part" else pa.binary() for n in names]
-    return pa.table([pa.array([x if isinstance(x, int) else x.tobytes() for x in c], t) for c, t in zip(columns, types)], names)
+    packed = lambda name, x: x if isinstance(x, int) else _PACK.compress(x.tobytes()) if name == "symbols" else x.tobytes()
+    return pa.table([pa.array([packed(n, x) for x in c], t) for n, c, t in zip(names, columns, types)], names)
 
 
 def _joined(table: pa.Table, name: str, kind) -> tuple[np.ndarray, np.ndarray]:
     """All values of a binary column, and how many each row has."""
-    values = [np.frombuffer(x, kind) for x in table[name].to_pylist()]
+    values = [np.frombuffer(_UNPACK.decompress(x) if name == "symbols" else x, kind) for x in table[name].to_pylist()]
     return np.concatenate(values) if values else np.empty(0, kind), np.array([len(v) for v in values], np.int64)
 
 

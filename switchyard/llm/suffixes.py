@@ -97,7 +97,7 @@ def remove_earlier_strings(docs: DataFrame, width: int = WIDTH, text: str = "tex
     Returns all columns of ``docs`` but ``text``, and ``_kept`` (the remaining bytes),
     ``_symbols`` (bytes), ``_removed`` and ``_spans`` (maximal removed runs).
     """
-    passages = Passages(width, min(GRAM, width), _symbols, np.uint8, False, _judge, _remove, 12 << 20)
+    passages = Passages(width, min(GRAM, width), _symbols, np.uint8, False, _judge, _remove, 6 << 20)
     return remove_repeated(docs, passages, text, key)
 
 
