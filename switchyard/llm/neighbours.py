@@ -212,6 +212,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
     a component is named by the smallest ``doc_id`` that links lead to.  Null texts and texts
     without a word have no shingle and link with nothing.
     """
+    spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = lambda of: 1 << max(0, math.ceil(math.log2(max(1, total / of))))
     ranges, buckets = parts(16 << 20), parts(32 << 20)
@@ -220,18 +221,22 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
     sets = kept(shared.groupBy("part").applyInArrow(_prefixes(percent), _PREFIXES))
 
     postings = sets.select("set", "size", F.explode("first").alias("token"))
-    groups = None
+    groups = None  # of sets that are known to be linked
     for turn in range(star_rounds + 1):
         members = postings.withColumn("group", F.col("set"))
         if groups is not None:
             members = postings.join(groups, postings["set"] == groups["node"], "left").select("set", "size", "token", F.coalesce("component", "set").alias("group"))
-        members = _telling(members)
+        members = kept(_telling(members))
+        if members.isEmpty():
+            break
         pairs = _with_hubs(members, turn) if turn < star_rounds else _all_pairs(members)
         close = (100 * F.least("m", "n") >= percent * F.greatest("m", "n")) & (F.col("g") != F.col("h"))
         links = kept(_compare(pairs.where(close).select("a", "b").distinct(), sets, percent))
         # What is known so far goes on as one link for each set, not as all that were found.
         groups = components(links if groups is None else links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
+    if groups is None:
+        groups = spark.createDataFrame([], "node long, component long")
     rows = shingle_sets(docs, size)
     lowest = rows.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("low")).join(groups, F.col("set") == F.col("node"), "left")
     lowest = lowest.select("set", "low", F.coalesce("component", "set").alias("group"))
