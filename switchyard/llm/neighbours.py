@@ -27,7 +27,7 @@ from switchyard.llm.tables import kept, read
 SHINGLE = 5
 PERCENT = 80
 #: Rounds in which the candidates of a token are compared with one of them.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 1
 
 _INDEX = "part int, sets binary, sizes binary, counts binary, tokens binary, ranks binary"
 _HASH = np.uint64((1 << 48) - 1)
