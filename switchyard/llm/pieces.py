@@ -59,7 +59,9 @@ class PieceModel:
         )
         self.pair_keys, self.pair_ranks, self.pair_ids = (np.array(x, np.int64) for x in zip(*pairs))
         self.pairs = {k: (r, i) for k, r, i in pairs}
-        raw = [b"" if i not in set(normal.values()) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        raw = [b""] * size
+        for piece, i in normal.items():
+            raw[i] = piece.replace(SPACE, " ").encode()
         for value, i in enumerate(self.byte_ids.tolist()):
             raw[i] = bytes([value])
         self.raw = np.frombuffer(b"".join(raw), np.uint8)

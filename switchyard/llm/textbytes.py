@@ -115,7 +115,7 @@ class WordIds:
     array and how many each has.  The memory is emptied when it holds ``limit`` words.
     """
 
-    def __init__(self, encode, limit: int = 400_000):
+    def __init__(self, encode, limit: int = 1_000_000):
         self.encode, self.limit = encode, limit
         self.clear()
 
