@@ -291,7 +291,7 @@ def activation_delay_forecast(spark: SparkSession, path: str, month: str = REPOR
 
 def load_switching_tables(spark: SparkSession, path: str) -> DataFrame:
     """Per-table read, kept, repeated and orphan counts of the raw exports."""
-    return LO.load_counts(_tables(spark, path))
+    return LO.load_counts(load_tables(spark, path, strict=True))
 
 
 def streamed_step_counts(spark: SparkSession, path: str) -> DataFrame:

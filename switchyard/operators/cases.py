@@ -128,6 +128,21 @@ def contract_profiles(tables: SwitchingTables, terms: str = "first") -> DataFram
     return contracts.join(contract_terms(tables, terms), "contract_id", "left")
 
 
+CASE_FIELDS = ["case_id", "created_at", "process_id", "supply_point_id", "contract_id", "closed_at", "priority"]
+
+
+def with_case_fields(cases: DataFrame, tables: SwitchingTables, terms: str = "first") -> DataFrame:
+    """``cases`` (any rows that have the columns ``CASE_FIELDS``) with process, province and contract terms."""
+    processes = tables.processes.select("process_id", F.col("name").alias("case_process"))
+    return (
+        cases.join(processes, "process_id", "left")
+        .join(supply_point_provinces(tables), "supply_point_id", "left")
+        .join(contract_profiles(tables, terms), "contract_id", "left")
+        .withColumn("point_type", point_type("power_kw"))
+        .withColumn("deadline", answer_deadline("created_at", "tariff_kind"))
+    )
+
+
 def enriched_cases(tables: SwitchingTables, terms: str = "first") -> DataFrame:
     """One row per distinct case and first (or last) version of its contract.
 
@@ -135,19 +150,11 @@ def enriched_cases(tables: SwitchingTables, terms: str = "first") -> DataFrame:
     dropped once at the end, on a ``case_id`` partitioning that the usual
     next step -- a join to step events on ``case_id`` -- reuses.
     """
-    cases = tables.raw("switch_cases").select(
-        "case_id", "created_at", "process_id", "supply_point_id", "contract_id", "closed_at", "priority"
-    )
-    processes = tables.processes.select("process_id", F.col("name").alias("process"))
-    out = (
-        cases.join(processes, "process_id", "left")
-        .join(supply_point_provinces(tables), "supply_point_id", "left")
-        .join(contract_profiles(tables, terms), "contract_id", "left")
-    )
+    out = with_case_fields(tables.raw("switch_cases").select(*CASE_FIELDS), tables, terms)
     return out.select(
         "case_id",
         "version_id",
-        "process",
+        F.col("case_process").alias("process"),
         "created_at",
         "contract_id",
         "distributor_id",
@@ -158,8 +165,8 @@ def enriched_cases(tables: SwitchingTables, terms: str = "first") -> DataFrame:
         "tariff_name",
         "tariff_kind",
         "power_kw",
-        point_type("power_kw").alias("point_type"),
-        answer_deadline("created_at", "tariff_kind").alias("deadline"),
+        "point_type",
+        "deadline",
         "closed_at",
         "priority",
         "contract_start",

@@ -176,8 +176,11 @@ def approx_answer_delay_quantiles(tables: SwitchingTables, year: int, accuracy:
     )
 
 
-def approx_distinct_supply_points(tables: SwitchingTables, first: str, last: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct supply points with a sent request, per month and province (HyperLogLog++)."""
+def approx_distinct_supply_points(tables: SwitchingTables, first: str, last: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct supply points with a sent request, per month and province (HyperLogLog++).
+
+    At the default deviation of 1% an error of more than 5% is practically ruled out for any row.
+    """
     rows = summary_rows(tables, "sent", first, last).select("month", "province_code", "supply_point_id")
     return (
         rows.groupBy("month", "province_code")

@@ -20,6 +20,7 @@ from switchyard.functions import periods as P
 from switchyard.plans.report import (
     cells_from_rows,
     report_cells_range,
+    report_name,
     report_rows,
     summary_name,
     write_reports_from_rows,
@@ -51,9 +52,9 @@ def write_summary_exports(tables: SwitchingTables, month: str, out_dir: str) ->
     """Write each summary of ``month`` as ``<summary>-<yyyy-mm>.tsv`` with a header line."""
     written = {}
     for kind in SUMMARIES:
-        df = summary(tables, kind, month).select(*output_columns(kind)).orderBy(*export_order(kind))
+        df = summary(tables, kind, month).select(*output_columns(kind))
         target = f"{out_dir.rstrip('/')}/{summary_name(kind)}-{month}.tsv"
-        files.write_single_tsv(df, target, files.scratch_beside(out_dir))
+        files.write_single_tsv(df, target, files.scratch_beside(out_dir), export_order(kind))
         written[kind] = target
     return written
 
@@ -68,7 +69,10 @@ def monthly_report_backfill(tables: SwitchingTables, first: str, last: str) -> D
 def run_backfill(
     tables: SwitchingTables, first: str, last: str, agent: str, sequence: int, out_dir: str
 ) -> list[str]:
-    """Write cells (Parquet, by month) and the XML report of each unfinished month.
+    """Write cells (Parquet, by month) and the XML report of each unfinished month, one month at a time.
+
+    A report file appears whole or not at all, so one that a stopped run left
+    without its mark is kept as it is.
 
     Returns the months written by this run.
     """
@@ -83,16 +87,18 @@ def run_backfill(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        (
-            cells_from_rows(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(f"{out}/cells")
-        )
-        write_reports_from_rows(spark, rows, pending, agent, sequence, f"{out}/xml")
+        for month in pending:
+            own = rows.filter(F.col("month") == P.month_number(month))
+            (
+                cells_from_rows(own)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("month")
+                .parquet(f"{out}/cells")
+            )
+            if not files.exists(spark, f"{out}/xml/{report_name(agent, month, sequence)}"):
+                write_reports_from_rows(spark, own, [month], agent, sequence, f"{out}/xml")
+            files.touch(spark, f"{out}/_done/{month}")
     finally:
         rows.unpersist()
-    for m in pending:
-        files.touch(spark, f"{out}/_done/{m}")
     return pending

@@ -44,7 +44,7 @@ from switchyard.functions.scalars import (
     clamped_days,
     elapsed_days,
 )
-from switchyard.operators.cases import enriched_cases, manual_candidates
+from switchyard.operators.cases import CASE_FIELDS, manual_candidates, with_case_fields
 from switchyard.operators.reasons import NO_REASON, detail_reasons
 from switchyard.operators.steps import (
     activation_step,
@@ -313,7 +313,7 @@ def placed_rows(tables: SwitchingTables, kinds, first: str, last: str | None = N
     """Counted rows of several summaries over a month range, tagged by ``summary``.
 
     The events of all summaries placed by the first contract terms are
-    stacked and joined to the enriched cases once; dropouts, placed by the
+    stacked and joined to their cases, which are then enriched; dropouts, placed by the
     latest terms, are joined to that variant.  Each row gets its report
     cell, its delay bucket and its elapsed days.
     """
@@ -330,8 +330,9 @@ def placed_rows(tables: SwitchingTables, kinds, first: str, last: str | None = N
             DataFrame.unionByName,
             [EVENT_BUILDERS[k](tables, span).withColumn("summary", F.lit(k)) for k in group],
         )
-        cases = enriched_cases(tables, terms).withColumnRenamed("process", "case_process")
-        parts.append(events.join(cases, "case_id", "left"))
+        # Events first: only the cases they touch are joined to contracts and supply points.
+        cases = tables.raw("switch_cases").select(*CASE_FIELDS).distinct()
+        parts.append(with_case_fields(events.join(cases, "case_id", "left"), tables, terms))
     rows = reduce(DataFrame.unionByName, parts).withColumn("change_type", change_type("process"))
     kind = F.col("summary")
     answered = kind.isin("accepted", "rejected", "unanswered", "unactivated")

@@ -9,6 +9,8 @@ under it, the growing tables never do and are joined by shuffle.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -36,10 +38,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep restart state write there.  The folder
     comes from the session (the setting, or the context's checkpoint folder
-    when it was set through ``SparkContext.setCheckpointDir``); it is never
-    invented here.
+    when it was set through ``SparkContext.setCheckpointDir``).  Only a session
+    on a single machine that names none gets a temporary one.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="switchyard-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set for this session")
     return path

@@ -71,11 +71,12 @@ def write_single_text(df: DataFrame, target: str, scratch: str) -> None:
     remove_own_scratch(spark, scratch)
 
 
-def write_single_tsv(df: DataFrame, target: str, scratch: str) -> None:
-    """Write the already ordered ``df`` as one tab-separated file with a header line."""
+def write_single_tsv(df: DataFrame, target: str, scratch: str, order: list) -> None:
+    """Write ``df``, sorted by ``order``, as one tab-separated file with a header line."""
     spark = df.sparkSession
     (
-        df.coalesce(1)
+        df.repartition(1)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("sep", "\t")
         .option("header", "true")

@@ -124,3 +124,16 @@ def test_backfill_resumes(spark, odd_path, tmp_path):
     )
     single = jobs.monthly_switching_report(spark, odd_path, "2015-02")
     assert ranged.filter(F.col("month") == "2015-02").count() == single.count()
+
+
+def test_backfill_continues_after_a_stop_between_file_and_mark(spark, odd_path, tmp_path, monkeypatch):
+    tables = load_tables(spark, odd_path)
+    out = str(tmp_path / "stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(exports.files, "touch", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            exports.run_backfill(tables, "2015-01", "2015-01", "R2-000", 1, out)
+    left = next((tmp_path / "stopped" / "xml").glob("*.xml"))
+    written = left.stat().st_mtime_ns
+    assert exports.run_backfill(tables, "2015-01", "2015-01", "R2-000", 1, out) == ["2015-01"]
+    assert left.stat().st_mtime_ns == written
