@@ -142,6 +142,24 @@ def dropout_requests(spark: SparkSession, path: str, month: str = REPORT_MONTH)
     return S.dropout_requests(_tables(spark, path), month)
 
 
+def unpaid_dropouts(spark: SparkSession, path: str, month: str = REPORT_MONTH) -> DataFrame:
+    return S.unpaid_dropouts(_tables(spark, path), month)
+
+
+def step_reject_lines(spark: SparkSession, path: str, month: str = REPORT_MONTH) -> DataFrame:
+    return S.step_reject_lines(_tables(spark, path), month)
+
+
+def activation_issue_counts(spark: SparkSession, path: str, month: str = REPORT_MONTH) -> DataFrame:
+    return S.activation_issue_counts(_tables(spark, path), month)
+
+
+def switching_fact_table(
+    spark: SparkSession, path: str, first: str = FIRST_MONTH, last: str = LAST_MONTH
+) -> DataFrame:
+    return S.switching_fact_table(_tables(spark, path), first, last)
+
+
 def cases_per_process(spark: SparkSession, path: str) -> DataFrame:
     return AU.cases_per_process(_tables(spark, path))
 
@@ -157,6 +175,12 @@ def report_detail_lines(spark: SparkSession, path: str, month: str = REPORT_MONT
     return RP.report_detail_lines(_tables(spark, path), month)
 
 
+def report_document(
+    spark: SparkSession, path: str, month: str = REPORT_MONTH, agent: str = AGENT_CODE
+) -> DataFrame:
+    return RP.report_document(_tables(spark, path), month, agent)
+
+
 def incomplete_cells(spark: SparkSession, path: str, month: str = REPORT_MONTH) -> DataFrame:
     return RP.incomplete_cells(_tables(spark, path), month)
 

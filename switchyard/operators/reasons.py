@@ -25,11 +25,10 @@ GROUP BY h.header_id
 NO_REASON = "99"
 
 
-def _listed_codes(tables: SwitchingTables, details: DataFrame) -> DataFrame:
+def listed_codes(tables: SwitchingTables, steps: DataFrame, *keys: str) -> DataFrame:
+    """``keys, reason_id, code`` of every known reason that a step lists."""
     codes = tables.reject_reasons.select(F.col("reason_id"), F.col("code"))
-    return details.select(
-        "detail_id", "header_id", F.explode("reject_reason_ids").alias("reason_id")
-    ).join(codes, "reason_id")
+    return steps.select(*keys, F.explode("reject_reason_ids").alias("reason_id")).join(codes, "reason_id")
 
 
 def rejected_answers(tables: SwitchingTables) -> DataFrame:
@@ -40,7 +39,7 @@ def rejected_answers(tables: SwitchingTables) -> DataFrame:
 
 def detail_reasons(tables: SwitchingTables) -> DataFrame:
     """``detail_id -> reason`` for every rejected answer detail with a known reason."""
-    listed = _listed_codes(tables, rejected_answers(tables))
+    listed = listed_codes(tables, rejected_answers(tables), "detail_id")
     return listed.groupBy("detail_id").agg(F.min("code").alias("reason"))
 
 
@@ -49,7 +48,7 @@ def reject_reason_per_header(tables: SwitchingTables) -> DataFrame:
     answers = rejected_answers(tables)
     headers = answers.select("header_id").distinct()
     listed = (
-        _listed_codes(tables, answers)
+        listed_codes(tables, answers, "header_id")
         .groupBy("header_id")
         .agg(F.min("code").alias("reason"), F.countDistinct("reason_id").alias("n_reasons"))
     )

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions import periods as P
@@ -210,7 +210,7 @@ def cell_fragments(cells: DataFrame, details: DataFrame, agent: str) -> DataFram
         .groupBy("month", *REPORT_KEY)
         .agg(
             F.sort_array(
-                F.collect_list(F.struct("list_order", "delay_code", F.coalesce("reason", F.lit("")), "xml"))
+                F.collect_list(F.struct("list_order", F.coalesce("reason", F.lit("")), "delay_code", "xml"))
             ).alias("lines")
         )
         .select("month", *REPORT_KEY, F.array_join(F.transform("lines", lambda x: x["xml"]), "").alias("details"))
@@ -308,3 +308,17 @@ def write_reports_from_rows(spark, rows: DataFrame, months: list[str], agent: st
 def write_report_xml(tables: SwitchingTables, month: str, agent: str, sequence: int, out_dir: str) -> str:
     """Write the XML report of ``month``; returns its path."""
     return write_reports(tables, [month], agent, sequence, out_dir)[month]
+
+
+def report_document(tables: SwitchingTables, month: str, agent: str) -> DataFrame:
+    """The report document of ``month`` as rows: its header at position 0, then one element per cell."""
+    rows = report_rows(tables, month)
+    fragments = cell_fragments(cells_from_rows(rows), details_from_rows(rows), agent)
+    # Cells are combinations of the fixed reference tables, so their number has a fixed bound.
+    position = F.row_number().over(Window.orderBy(*REPORT_KEY)).cast("bigint")
+    year, mon = P.parse_month(month)
+    fields = {"CodigoAgente": agent, "TipoMercado": "E", "TipoAgente": "C", "Periodo": f"{year:04d}{mon:02d}"}
+    header = F.concat(F.lit("<Cabecera>"), *[_el(name, F.lit(value), 0) for name, value in fields.items()], F.lit("</Cabecera>"))
+    head = tables.spark.range(1).select(F.lit(0).cast("bigint").alias("position"), header.alias("fragment"))
+    document = head.unionByName(fragments.select(position.alias("position"), F.col("xml").alias("fragment")))
+    return document.select("position", F.trim(F.regexp_replace("fragment", r">\n\s*<", "><")).alias("fragment"))

@@ -15,6 +15,11 @@ tariff, change type, point type) with the sorted list of their case ids:
 * dropout     -- customers leaving in the month, placed by the contract's
                  current (last) terms.
 
+Two more counts use the same cells but are no part of the report's eight:
+
+* unpaid         -- dropouts of the month for unpaid bills;
+* visit_rejected -- requests rejected in ``[S, E]`` after a field visit.
+
 All summaries work on a range of months in one pass.  A dated event is
 mapped to the month index (or, for closed windows, the two indices) it
 counts in; a month-end state is expanded over the month indices where it
@@ -45,7 +50,7 @@ from switchyard.functions.scalars import (
     elapsed_days,
 )
 from switchyard.operators.cases import CASE_FIELDS, manual_candidates, with_case_fields
-from switchyard.operators.reasons import NO_REASON, detail_reasons
+from switchyard.operators.reasons import NO_REASON, detail_reasons, listed_codes
 from switchyard.operators.steps import (
     activation_step,
     cancellation_step,
@@ -76,6 +81,9 @@ CELL = [
     "change_type",
     "point_type",
 ]
+# Counts placed by the contract's current terms instead of its first.
+BY_LAST_TERMS = ("dropout", "unpaid")
+UNPAID_MOTIVE = "04"
 CELL_KEY = ["distributor_id", "province_code", "tariff_name", "change_type", "point_type"]
 BUCKETS = ("ontime", "late", "verylate")
 EVENT_COLUMNS = ["month", "case_id", "detail_id", "process", "t", "reason", "manual"]
@@ -205,6 +213,34 @@ def dropout_events(tables: SwitchingTables, span: Span) -> DataFrame:
     return _dated(tables, span, dropout_step(), "activated_on", ("header_id", "process", "step", "activated_on"))
 
 
+def unpaid_events(tables: SwitchingTables, span: Span) -> DataFrame:
+    """Dropouts that the distributor reports as caused by unpaid bills."""
+    return _dated(
+        tables,
+        span,
+        is_step(["B1"], "05") & (F.col("motive") == UNPAID_MOTIVE),
+        "activated_on",
+        ("header_id", "process", "step", "activated_on", "motive"),
+    )
+
+
+def visit_rejected_events(tables: SwitchingTables, span: Span) -> DataFrame:
+    """Requests that a field visit found impossible to carry out."""
+    visits = tables.visits(
+        "case_id",
+        "process",
+        "step",
+        "message_at",
+        "reject_reason_ids",
+        where=is_step(REQUEST_PROCESSES, "04")
+        & (F.col("message_at") >= span.start_ts())
+        & (F.col("message_at") <= span.end_ts()),
+    ).withColumnRenamed("intervention_id", "detail_id")
+    reasons = listed_codes(tables, visits, "detail_id").groupBy("detail_id").agg(F.min("code").alias("reason"))
+    rows = visits.join(reasons, "detail_id", "left")
+    return _closed_window(rows, span, "message_at", F.col("message_at"), F.coalesce("reason", F.lit(NO_REASON)))
+
+
 # -- month-end states -------------------------------------------------------
 
 
@@ -303,6 +339,8 @@ EVENT_BUILDERS = {
     "unactivated": unactivated_events,
     "cancelled": cancelled_events,
     "dropout": dropout_events,
+    "unpaid": unpaid_events,
+    "visit_rejected": visit_rejected_events,
 }
 
 
@@ -323,7 +361,8 @@ def placed_rows(tables: SwitchingTables, kinds, first: str, last: str | None = N
     if unknown:
         raise ValueError(f"unknown summaries {unknown}")
     parts = []
-    for terms, group in (("first", [k for k in kinds if k != "dropout"]), ("last", [k for k in kinds if k == "dropout"])):
+    by_last = [k for k in kinds if k in BY_LAST_TERMS]
+    for terms, group in (("first", [k for k in kinds if k not in by_last]), ("last", by_last)):
         if not group:
             continue
         events = reduce(
@@ -335,7 +374,7 @@ def placed_rows(tables: SwitchingTables, kinds, first: str, last: str | None = N
         parts.append(with_case_fields(events.join(cases, "case_id", "left"), tables, terms))
     rows = reduce(DataFrame.unionByName, parts).withColumn("change_type", change_type("process"))
     kind = F.col("summary")
-    answered = kind.isin("accepted", "rejected", "unanswered", "unactivated")
+    answered = kind.isin("accepted", "rejected", "visit_rejected", "unanswered", "unactivated")
     rows = rows.withColumn(
         "bucket",
         F.when(answered, answer_bucket("t", "deadline")).when(kind == "activated", activation_bucket("t", "created_at")),
@@ -343,7 +382,7 @@ def placed_rows(tables: SwitchingTables, kinds, first: str, last: str | None = N
     return rows.withColumn(
         "days",
         F.when(kind == "unactivated", F.coalesce(elapsed_days("created_at", "t"), F.lit(0)).cast("bigint"))
-        .when(kind.isin("accepted", "rejected", "activated"), clamped_days("created_at", "t")),
+        .when(kind.isin("accepted", "rejected", "visit_rejected", "activated"), clamped_days("created_at", "t")),
     )
 
 
@@ -366,11 +405,11 @@ def _bucket_counts(with_days: bool):
 
 def output_columns(kind: str, by_reason: bool = False) -> list[str]:
     cell = CELL + (["reason"] if by_reason else [])
-    if kind in ("sent", "cancelled", "dropout"):
+    if kind in ("sent", "cancelled", *BY_LAST_TERMS):
         return cell + ["n", "case_list"]
     if kind == "unanswered":
         return cell + ["n", "ontime", "late", "verylate", "case_list"]
-    if kind in ("accepted", "rejected"):
+    if kind in ("accepted", "rejected", "visit_rejected"):
         return cell + ["n", "case_list", *BUCKETS, *[f"{b}_days" for b in BUCKETS]]
     return cell + [
         "n",
@@ -385,7 +424,7 @@ def summarize(rows: DataFrame, kind: str, by_reason: bool = False) -> DataFrame:
     """Aggregate counted rows per month and cell (and reason)."""
     group = ["month", *CELL] + (["reason"] if by_reason else [])
     aggs = [F.count("*").alias("n"), case_list("case_id").alias("case_list")]
-    if kind in ("unanswered", "accepted", "rejected", "activated", "unactivated"):
+    if kind in ("unanswered", "accepted", "rejected", "visit_rejected", "activated", "unactivated"):
         aggs += _bucket_counts(kind != "unanswered")
     out = rows.groupBy(*group).agg(*aggs)
     if kind in ("activated", "unactivated"):
@@ -442,3 +481,52 @@ def cancelled_requests(tables, month):
 
 def dropout_requests(tables, month):
     return summary(tables, "dropout", month)
+
+
+def unpaid_dropouts(tables, month):
+    """Customers dropped for unpaid bills, a part of ``dropout_requests``."""
+    return summary(tables, "unpaid", month)
+
+
+def step_reject_lines(tables, month):
+    """Requests rejected after a field visit, per cell and reason.
+
+    A visit whose case is not in the exports counts in the cell without
+    place or terms, and no id is listed for it.
+    """
+    rows = summary_rows(tables, "visit_rejected", month)
+    known = F.when(F.col("created_at").isNotNull(), F.col("case_id"))
+    return summarize(rows.withColumn("case_id", known), "visit_rejected", by_reason=True).drop("month")
+
+
+def activation_issue_counts(tables, month):
+    """Field incidents of the requests activated in, or still waiting at the end of, ``month``."""
+    incidents = (
+        tables.visits("case_id", "process", "step", where=is_step(["C2", "A3"], "03") & F.col("case_id").isNotNull())
+        .groupBy("case_id")
+        .agg(F.count("*").alias("issues"))
+    )
+    rows = placed_rows(tables, ("activated", "unactivated"), month).join(incidents, "case_id")
+    sums = [F.sum(F.when(F.col("bucket") == b, F.col("issues")).otherwise(0)).cast("bigint").alias(f"{b}_issues") for b in BUCKETS]
+    return rows.groupBy(F.col("summary").alias("list"), *CELL).agg(*sums)
+
+
+def switching_fact_table(tables, first, last):
+    """Every row that one of the eight summaries counts in a month of the range.
+
+    Counting its rows per month, summary and cell gives the summaries back.
+    """
+    return placed_rows(tables, SUMMARIES, first, last).select(
+        P.label_of("month").alias("month"),
+        F.concat("summary", F.lit("_requests")).alias("summary"),
+        *CELL,
+        "case_id",
+        F.col("t").alias("event_at"),
+        "bucket",
+        "days",
+    )
+
+
+def write_fact_table(facts: DataFrame, out_dir: str) -> None:
+    """Write the facts split by month; months not among them stay as they are."""
+    facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out_dir)

@@ -94,6 +94,19 @@ TABLES = {
     "supply_points": (SUPPLY_POINTS, "supply_point_id", False),
 }
 
+# Steps of field visits, which reach the retailer apart from the messages of a case.
+INTERVENTION_STEPS = _struct(
+    ("intervention_id", _L),
+    ("case_id", _L),
+    ("process", _S),
+    ("step", _S),
+    ("created_at", _TS),
+    ("message_at", _TS),
+    ("reject_reason_ids", T.ArrayType(_L, True)),
+)
+# Tables that only some jobs need; a folder of exports may lack them.
+OPTIONAL_TABLES = {"intervention_steps": (INTERVENTION_STEPS, "intervention_id", True)}
+
 # Fixed-size reference tables: a few thousand rows at most whatever the
 # scale, so joins against them may be broadcast.
 REFERENCE_TABLES = ("provinces", "municipalities", "tariffs", "distributors", "processes", "reject_reasons")

@@ -1,7 +1,8 @@
 """Tab-separated code lists (province and rejection reason codes).
 
 The lists ship as two-column text files, code then description, with an
-optional header line.  Codes are read as text so leading zeros survive.
+optional header line.  Codes are read as text so leading zeros survive.  A line
+without a code is kept with a null code, so that a broken list shows.
 """
 
 from __future__ import annotations
@@ -24,6 +25,4 @@ def code_table(spark: SparkSession, path: str, header: bool = False) -> DataFram
         .schema(CODE_TABLE_SCHEMA)
         .csv(path)
     )
-    return df.select(F.trim("code").alias("code"), F.trim("description").alias("description")).filter(
-        F.col("code").isNotNull() & (F.col("code") != "")
-    )
+    return df.select(F.nullif(F.trim("code"), F.lit("")).alias("code"), F.trim("description").alias("description"))

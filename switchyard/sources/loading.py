@@ -53,16 +53,18 @@ def load_counts(tables: SwitchingTables) -> DataFrame:
         reference = _reference(name)
         ref = F.col(reference[0]) if reference else F.lit(None).cast("bigint")
         per_id = tables.raw(name).groupBy(key).agg(F.count("*").alias("copies"), F.first(ref).alias("ref"))
+        # Equal references are counted first, so a key with very many rows is one row of the join.
+        per_ref = per_id.groupBy("ref").agg(F.sum("copies").alias("copies"), F.count("*").alias("kept"))
         found = F.lit(False)
         if reference:
             _, dst, dst_key = reference
             targets = tables.clean(dst, dst_key).select(F.col(dst_key).alias("ref")).distinct()
-            per_id = per_id.join(targets.withColumn("found", F.lit(True)), "ref", "left")
+            per_ref = per_ref.join(targets.withColumn("found", F.lit(True)), "ref", "left")
             found = F.col("found").isNotNull()
-        counts = per_id.agg(
+        counts = per_ref.agg(
             F.sum("copies").alias("rows_read"),
-            F.count("*").alias("rows_kept"),
-            F.count_if(F.col("ref").isNotNull() & ~found).alias("orphans"),
+            F.coalesce(F.sum("kept"), F.lit(0)).alias("rows_kept"),
+            F.coalesce(F.sum(F.when(F.col("ref").isNotNull() & ~found, F.col("kept"))), F.lit(0)).alias("orphans"),
         )
         parts.append(
             counts.select(

@@ -38,7 +38,7 @@ def _same_shape(actual: T.DataType, expected: T.DataType) -> bool:
 
 def read_table(spark: SparkSession, path: str, name: str, strict: bool = False) -> DataFrame:
     """Read one export with its fixed schema; with ``strict`` compare the stored schema first."""
-    schema = schemas.TABLES[name][0]
+    schema = (schemas.TABLES | schemas.OPTIONAL_TABLES)[name][0]
     location = f"{path.rstrip('/')}/{name}.parquet"
     if strict:
         stored = spark.read.parquet(location).schema
@@ -71,7 +71,7 @@ class SwitchingTables:
         agree on every column, so the result is the same, and the filter
         then reaches the Parquet scan instead of waiting above a shuffle.
         """
-        _, key, may_repeat = schemas.TABLES[name]
+        _, key, may_repeat = (schemas.TABLES | schemas.OPTIONAL_TABLES)[name]
         df = self.raw(name)
         if where is not None:
             df = df.filter(where)
@@ -108,6 +108,9 @@ class SwitchingTables:
     def details(self, *columns: str, where=None, by: str | None = None) -> DataFrame:
         return self.clean("step_details", *columns, where=where, by=by)
 
+    def visits(self, *columns: str, where=None, by: str | None = None) -> DataFrame:
+        return self.clean("intervention_steps", *columns, where=where, by=by)
+
 
 def load_tables(spark: SparkSession, path: str, strict: bool = False) -> SwitchingTables:
     """Bind the exports under ``path`` (``<path>/<table>.parquet``)."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from switchyard import load_tables
 from switchyard.schemas import STEP_DETAILS
-from switchyard.streaming.case_state import case_state_updates, run_case_state
+from switchyard.streaming.case_state import case_states, header_states, run_case_state
 from switchyard.streaming.step_counts import run_step_counts, step_counts
 from tests.conftest import folder
 
@@ -48,10 +48,23 @@ def test_case_state_equal_batch(spark, tmp_path):
     path = _arriving_copy(spark, tmp_path)
     streamed = run_case_state(spark, path, files_per_batch=1)
     headers = load_tables(spark, path).headers("case_id", "created_at")
-    batch = case_state_updates(spark.read.schema(STEP_DETAILS).parquet(f"{path}/step_details.parquet"), headers)
+    batch = case_states(header_states(spark.read.schema(STEP_DETAILS).parquet(f"{path}/step_details.parquet")), headers)
     cols = ["case_id", "last_header_id", "last_step", "last_at", "n_steps"]
     got = sorted(tuple(r) for r in streamed.select(*cols).collect())
     assert got == sorted(tuple(r) for r in batch.select(*cols).collect())
     assert len({r[0] for r in got}) == len(got)
     again = sorted(tuple(r) for r in run_case_state(spark, path).select(*cols).collect())
     assert again == got
+
+
+def test_a_detail_counts_once_its_header_arrives(spark, tmp_path):
+    src, target = folder("odd"), f"{tmp_path}/arrivals"
+    headers = spark.read.parquet(f"{src}/step_headers.parquet")
+    spark.read.schema(STEP_DETAILS).parquet(f"{src}/step_details.parquet").write.parquet(f"{target}/step_details.parquet")
+    headers.where("header_id % 2 = 0").write.parquet(f"{target}/step_headers.parquet")
+    early = run_case_state(spark, target).agg(F.sum("n_steps")).first()[0]
+    headers.where("header_id % 2 = 1").write.mode("append").parquet(f"{target}/step_headers.parquet")
+    late = sorted(map(tuple, run_case_state(spark, target).collect()))
+    tables = load_tables(spark, target)
+    assert late == sorted(map(tuple, case_states(header_states(tables.raw("step_details")), tables.headers("case_id", "created_at")).collect()))
+    assert early < sum(r[-1] for r in late)
