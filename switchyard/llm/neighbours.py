@@ -5,6 +5,9 @@ all tokens (the prefix filter).  Candidates are found under an order that puts r
 tokens first, so common phrases hardly ever make one; then the prefixes under two more,
 unrelated orders must meet as well, and only pairs that pass all three are compared.
 
+The place of the first shared token also bounds the overlap, which rules out sets that
+share a passage only.
+
 Only connected groups are wanted, not all pairs of near copies.  So candidates of a
 token are first compared with one of them only, and in the end every pair that isn't
 connected by then is compared.  No link between different groups is lost.
@@ -183,10 +186,10 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _telling(members: DataFrame) -> DataFrame:
-    """Without tokens whose sets are all connected, and with one token of those that the very same sets have."""
+    """Without tokens whose sets are all connected, and with the first token of those that the very same sets have."""
     same = [F.bit_xor(F.xxhash64("set", F.lit(i))).alias(f"same{i}") for i in range(2)]
-    tokens = members.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), *same).where("low < high")
-    return members.join(tokens.groupBy("same0", "same1").agg(F.min("token").alias("token")).select("token"), "token", "left_semi")
+    tokens = members.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("place").alias("place"), *same).where("low < high")
+    return members.join(tokens.groupBy("same0", "same1").agg(F.min_by("token", "place").alias("token")).select("token"), "token", "left_semi")
 
 
 def _with_hubs(members: DataFrame, turn: int) -> DataFrame:
@@ -198,10 +201,18 @@ def _with_hubs(members: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of sets that share a token and aren't connected."""
-    sides = (("a", "m", "g"), ("b", "n", "h"))
-    left, right = (members.select("token", F.col("set").alias(a), F.col("size").alias(m), F.col("group").alias(g)) for a, m, g in sides)
-    return left.join(right, "token").where("g < h")
+    """All pairs of sets that aren't connected and may be similar, judged by the first token that they share.
+
+    What comes before that token in either set is not shared, so the token's place bounds
+    the size that a similar partner can have (``reach``).  The smaller set of a pair must
+    reach its own size at least.  Sets that share a passage but differ in the rest don't,
+    so they are never paired, however many there are.
+    """
+    names = {"a": "set", "m": "size", "g": "group", "a_reach": "reach"}, {"b": "set", "n": "size", "h": "group", "b_reach": "reach"}
+    small, large = (members.select("token", *[F.col(c).alias(a) for a, c in side.items()]) for side in names)
+    ordered = (F.col("m") < F.col("n")) | ((F.col("m") == F.col("n")) & (F.col("a") < F.col("b")))
+    within = (F.col("n") <= F.col("a_reach")) & (F.col("m") <= F.col("b_reach"))
+    return small.where("a_reach >= m").join(large, "token").where(ordered & within & (F.col("g") != F.col("h")))
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE, star_rounds: int = STAR_ROUNDS) -> DataFrame:
@@ -220,12 +231,15 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
     shared = index.groupBy("part").applyInArrow(_shared_tokens(buckets), _INDEX)
     sets = kept(shared.groupBy("part").applyInArrow(_prefixes(percent), _PREFIXES))
 
-    postings = sets.select("set", "size", F.explode("first").alias("token"))
+    postings = sets.select("set", "size", F.expr("octet_length(tokens) div 5").alias("shared"), F.posexplode("first").alias("at", "token"))
+    # The tokens from here on, and the largest set that can be similar if no earlier one is shared.
+    place, reach = F.expr("size - shared + at"), F.expr(f"(shared - at) * {100 + percent} div {percent} - size")
+    postings = postings.select("set", "size", "token", place.alias("place"), reach.alias("reach"))
     groups = None  # of sets that are known to be linked
     for turn in range(star_rounds + 1):
         members = postings.withColumn("group", F.col("set"))
         if groups is not None:
-            members = postings.join(groups, postings["set"] == groups["node"], "left").select("set", "size", "token", F.coalesce("component", "set").alias("group"))
+            members = postings.join(groups, postings["set"] == groups["node"], "left").select("set", "size", "token", "place", "reach", F.coalesce("component", "set").alias("group"))
         members = kept(_telling(members))
         if members.isEmpty():
             break
