@@ -9,8 +9,10 @@ The place of the first shared token also bounds the overlap, which rules out set
 share a passage only.
 
 Only connected groups are wanted, not all pairs of near copies.  So candidates of a
-token are first compared with one of them only, and in the end every pair that isn't
-connected by then is compared.  No link between different groups is lost.
+token are first compared with one of them only: the one with the smallest share of
+tokens that nothing else has, which is the original if the others are edited copies of
+it.  In the end every pair that isn't connected by then is compared.  No link between
+different groups is lost.
 """
 
 from __future__ import annotations
@@ -193,8 +195,12 @@ def _telling(members: DataFrame) -> DataFrame:
 
 
 def _with_hubs(members: DataFrame, turn: int) -> DataFrame:
-    """Each set with one other: the first of each token's sets, in an order of this turn, that most of its tokens lead to."""
-    first = F.min(F.struct(F.xxhash64("set", F.lit(turn)).alias("order"), F.col("set").alias("b"), F.col("size").alias("n"), F.col("group").alias("h")))
+    """Each set with one other: the first of each token's sets that most of its tokens lead to.
+
+    The first turn puts sets with few tokens of their own first, later ones try others.
+    """
+    order = [F.col("alone") if turn == 0 else F.lit(0.0).alias("alone"), F.xxhash64("set", F.lit(turn)).alias("order")]
+    first = F.min(F.struct(*order, F.col("set").alias("b"), F.col("size").alias("n"), F.col("group").alias("h")))
     led = members.join(members.groupBy("token").agg(first.alias("hub")), "token").groupBy("set", "size", "group", "hub").count()
     best = led.where(F.col("group") != F.col("hub.h")).groupBy("set", "size", "group").agg(F.max(F.struct("count", "hub")).alias("best"))
     return best.select(F.col("set").alias("a"), F.col("size").alias("m"), F.col("group").alias("g"), "best.hub.b", "best.hub.n", "best.hub.h")
@@ -234,12 +240,13 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
     postings = sets.select("set", "size", F.expr("octet_length(tokens) div 5").alias("shared"), F.posexplode("first").alias("at", "token"))
     # The tokens from here on, and the largest set that can be similar if no earlier one is shared.
     place, reach = F.expr("size - shared + at"), F.expr(f"(shared - at) * {100 + percent} div {percent} - size")
-    postings = postings.select("set", "size", "token", place.alias("place"), reach.alias("reach"))
+    alone = F.expr("(size - shared) / size")
+    postings = postings.select("set", "size", "token", place.alias("place"), reach.alias("reach"), alone.alias("alone"))
     groups = None  # of sets that are known to be linked
     for turn in range(star_rounds + 1):
         members = postings.withColumn("group", F.col("set"))
         if groups is not None:
-            members = postings.join(groups, postings["set"] == groups["node"], "left").select("set", "size", "token", "place", "reach", F.coalesce("component", "set").alias("group"))
+            members = postings.join(groups, postings["set"] == groups["node"], "left").select("set", "size", "token", "place", "reach", "alone", F.coalesce("component", "set").alias("group"))
         members = kept(_telling(members))
         if members.isEmpty():
             break
