@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark.sql import functions as F
 
 from switchyard.llm import personal, pieces, quality, toxicity
 from switchyard.llm import textbytes as tb
@@ -92,3 +93,10 @@ def test_toxicity_on_held_out_texts(spark, texts):
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table, model).collect()}
     assert all((scores[i] >= toxicity.TOXIC_FROM) == bool(toxic) for i, _, toxic in rows if i >= 300)
     assert scores[900] == scores[901] < toxicity.TOXIC_FROM
+
+
+def test_toxicity_counts_every_labelled_text(spark):
+    table = spark.range(7000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"), (F.col("id") % 7 == 0).cast("int").alias("toxic"))
+    model = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    _, contexts, *_ = toxicity._letters(np.frombuffer(b"w", np.uint8), np.array([0]), np.array([1]))
+    assert model.contexts[contexts][:, :2].tolist() == [[6000, 1000]] * 2
