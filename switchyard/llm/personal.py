@@ -86,8 +86,7 @@ def _certain(text: str, digits: bool):
     return spans, rest
 
 
-def _weighed(text: str, runs):
-    """Proposals that need a checksum or context: ``(kind, start, end, form, passed checksum)``."""
+def _weighed_numbers(text: str, runs):
     for run in runs:  # several numbers in a row: each on its own
         for m in _GROUP.finditer(text, run.start(), run.end()):
             if 13 <= len(m[0]) <= 19:
@@ -96,6 +95,12 @@ def _weighed(text: str, runs):
         yield "iban", m.start(), m.end(), 0.4, mod97(m[0])
     for m in _LOCAL_PHONE.finditer(text):
         yield "phone", m.start(), m.end(), 0.5, False
+
+
+def _weighed(text: str, runs, digits: bool):
+    """Proposals that need a checksum or context: ``(kind, start, end, form, passed checksum)``."""
+    if digits:
+        yield from _weighed_numbers(text, runs)
     for m in _SECRET.finditer(text):
         yield "secret", m.start(1), m.end(1), 0.6, any(c.isdigit() for c in m[1])
 
@@ -103,11 +108,9 @@ def _weighed(text: str, runs):
 def find_spans(text: str) -> list[tuple[str, int, int, float, bool]]:
     """``(kind, start, end, confidence, certain)`` in code points, by kind and start; an added span never overlaps a certain one."""
     digits = _GROUP.search(text) is not None
-    if not digits and "@" not in text:
-        return []
     certain, runs = _certain(text, digits)
     found = [(*s, True) for s in certain]
-    for kind, start, end, score, passed in _weighed(text, runs) if digits else ():
+    for kind, start, end, score, passed in _weighed(text, runs, digits):
         near = text[max(0, start - NEARBY) : start] + " " + text[end : end + NEARBY]
         for_it, against = _CONTEXT[kind]
         score += 0.4 * passed + 0.2 * bool(for_it.search(near)) - 0.2 * bool(against.search(near))

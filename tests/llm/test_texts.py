@@ -43,6 +43,10 @@ def test_spans_of_each_kind():
     assert personal.mask("a 10.0.0.1 b") == "a [IP] b"
 
 
+def test_secrets_need_no_digit():
+    assert personal.mask("password: correcthorsebattery") == "password: [SECRET]"  # a made-up password
+
+
 def test_masking_keeps_rows_and_columns(docs, texts):
     rows = personal.mask_texts(docs).collect()
     assert {r.doc_id: r.text for r in rows} == texts
