@@ -27,6 +27,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+# Card numbers as they are printed, or unbroken; other groupings need telling words close by.
+_PRINTED = re.compile(r"[3-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{3})?|3[0-9]{3}([ -])[0-9]{6}\2[0-9]{5}|[0-9]{13,19}")
 _GROUP = re.compile(r"[0-9]+")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(-])(?:\([0-9]{3}\)[ -]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?![A-Za-z0-9])")
@@ -79,18 +81,34 @@ def _certain(text: str, digits: bool):
             number = _digits(m[0]) if len(m[0]) > 12 else ""
             if 13 <= len(number) <= 19 and luhn(number):
                 spans.append(("card", m.start(), m.end(), 0.9))
-            elif len(number) > 19:
+            elif len(number) >= 13:
                 rest.append(m)
         if "+" in text:
             spans += [("phone", m.start(), m.end(), 0.8) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return spans, rest
 
 
+def _cards_within(text: str, run: re.Match):
+    """Card numbers among other numbers: whole groups of digits that pass the checksum together, printed forms first."""
+    groups = [m.span() for m in _GROUP.finditer(text, run.start(), run.end())]
+    others = []
+    for i, (start, _) in enumerate(groups):
+        number = ""
+        for a, end in groups[i:]:
+            if len(number) + end - a > 19:
+                break
+            number += text[a:end]
+            if len(number) >= 13 and luhn(number):
+                if _PRINTED.fullmatch(text, start, end):
+                    yield "card", start, end, 0.4, True
+                else:
+                    others.append(("card", start, end, 0.2, True))
+    yield from others
+
+
 def _weighed_numbers(text: str, runs):
-    for run in runs:  # several numbers in a row: each on its own
-        for m in _GROUP.finditer(text, run.start(), run.end()):
-            if 13 <= len(m[0]) <= 19:
-                yield "card", m.start(), m.end(), 0.4, luhn(m[0])
+    for run in runs:
+        yield from _cards_within(text, run)
     for m in _IBAN.finditer(text):
         yield "iban", m.start(), m.end(), 0.4, mod97(m[0])
     for m in _LOCAL_PHONE.finditer(text):

@@ -47,6 +47,16 @@ def test_secrets_need_no_digit():
     assert personal.mask("password: correcthorsebattery") == "password: [SECRET]"  # a made-up password
 
 
+def test_cards_next_to_other_digits():
+    # Made-up numbers that only pass the checksum.
+    assert personal.mask("4111 1111 1111 1111 123") == "[CARD] 123"
+    assert personal.mask("12 4111 1111 1111 1111") == "12 [CARD]"
+    assert personal.mask("4111 1111 1111 1111 5500 0000 0000 0004") == "[CARD] [CARD]"
+    assert personal.mask("card 411111 1111111111 123") == "card [CARD] 123"
+    years = " ".join(map(str, range(1950, 2020)))
+    assert personal.mask(years) == years
+
+
 def test_masking_keeps_rows_and_columns(docs, texts):
     rows = personal.mask_texts(docs).collect()
     assert {r.doc_id: r.text for r in rows} == texts
