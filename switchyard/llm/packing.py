@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 import zlib
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.llm import textbytes as tb
-from switchyard.llm.tables import kept, read
+from switchyard.llm.tables import kept, read, shared_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How a byte-level BPE of this family splits texts before merging.
@@ -33,8 +34,8 @@ FAN_IN = 8
 #: Underfull sequences that one task packs at most.
 TASK_ITEMS = 500_000
 
-_PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_BIN = "size int, members array<struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long>>"
+_PIECE = "doc_id long, piece int, start long, length long, ids array<int>"
+_BIN = "size int, members array<struct<number:long,length:long>>"
 
 
 @lru_cache(maxsize=2)
@@ -92,18 +93,21 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
                     starts, ends, first = _chunks(data, offsets)
                     ids, lengths = word_ids(data, starts, ends)
                 bounds = np.concatenate([[0], np.cumsum(lengths)])[first].tolist()
-                rows = []
+                rows, tokens = [], []
                 for doc, a, b in zip(batch.column(0).slice(i, j - i).to_pylist(), bounds, bounds[1:]):
-                    own = np.append(ids[a:b], end_id).astype("<u4")
+                    own = np.append(ids[a:b], end_id).astype(np.int32)
                     cuts = [0, *range(len(own) % capacity or capacity, len(own) + 1, capacity)]
-                    rows += [(doc, k, x, y - x, zlib.crc32(own[x:y].tobytes())) for k, (x, y) in enumerate(zip(cuts, cuts[1:]))]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _NAMES)
+                    rows += [(doc, k, x, y - x) for k, (x, y) in enumerate(zip(cuts, cuts[1:]))]
+                    tokens.append(own)
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)]
+                ends = np.cumsum([0, *[row[3] for row in rows]]).astype(np.int32)
+                yield pa.record_batch([*columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))], _NAMES)
 
     return docs.select("doc_id", "text").mapInArrow(run, _PIECE)
 
 
-_NAMES = ["doc_id", "piece", "start", "length", "ids_crc32"]
-_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+_NAMES = ["doc_id", "piece", "start", "length", "ids"]
+_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -151,9 +155,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, slack: int = SLACK) -> Dat
     ``pieces`` has the columns of ``token_pieces``, with lengths from 1 to ``capacity``.
     Rounds end when one task has packed all that is left, or when a round saves so
     little that what is left cannot be packed better.  Each round is written to the
-    checkpoint folder, so a lost executor costs at most one round.
+    checkpoint folder, so a lost executor costs at most one round.  The tokens stay out of
+    the rounds: they are written there once and joined to their places at the end.
     """
-    member = F.struct(*_NAMES)
+    spark, folder = pieces.sparkSession, f"{shared_folder(pieces.sparkSession)}/pieces-{uuid.uuid4().hex}"
+    numbered = pieces.select(*_NAMES, F.monotonically_increasing_id().alias("number"))
+    numbered.write.parquet(folder)
+    pieces = spark.read.schema(numbered.schema).parquet(folder)
+    member = F.struct("number", "length")
     whole = pieces.where(F.col("length") == capacity).select(F.col("length").cast("int").alias("size"), F.array(member).alias("members"))
     items = pieces.where(F.col("length") < capacity).select(F.col("length").cast("int").alias("size"), F.array(member).alias("members"))
     done, left, parts = [whole], None, items.rdd.getNumPartitions()
@@ -178,14 +187,25 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, slack: int = SLACK) -> Dat
         lambda acc: acc["offsets"],
     )
     rows = placed.select("sequence_id", F.inline(F.arrays_zip(F.col("members").alias("m"), before.alias("offset"))))
-    return rows.select(*[F.col(f"m.{c}").alias(c) for c in _NAMES], "sequence_id", "offset")
+    places = rows.select(F.col("m.number").alias("number"), "sequence_id", "offset")
+    return pieces.join(places, "number").select(*_NAMES, "sequence_id", "offset")
+
+
+def pack_texts(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
+    """Token pieces of all texts, with their ids, and the place of each in as few training sequences as possible."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    return pack(token_pieces(docs, ranks_file))
 
 
 def packed_documents(spark: SparkSession, path: str, ranks_file: str | None = None) -> DataFrame:
-    """Place of every piece of every document in as few training sequences as possible."""
-    return pack_texts(read(spark, path, "documents"), ranks_file)
+    """Place of every piece of every document, with a checksum of its token ids (as 32-bit little-endian numbers)."""
 
+    def run(batches):
+        for batch in batches:
+            at = batch.schema.get_field_index("ids")
+            ids, ends = batch.column(at).flatten().to_numpy().astype("<u4"), np.cumsum([0, *batch.column("length").to_pylist()])
+            sums = pa.array([zlib.crc32(ids[a:b].tobytes()) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield batch.set_column(at, "ids_crc32", sums)
 
-def pack_texts(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return pack(kept(token_pieces(docs, ranks_file)))
+    packed = pack_texts(read(spark, path, "documents"), ranks_file)
+    return packed.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

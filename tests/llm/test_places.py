@@ -35,6 +35,16 @@ def best_sizes(sizes, capacity):
     return sorted([sizes[i] for i in b] for b in packing.best_fit(sizes, capacity))
 
 
+def test_checksums_are_those_of_the_tokens(spark, docs, texts, tmp_path):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = packing.packed_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    for r in rows:
+        ids = np.array([*tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 2], "<u4")
+        assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
+
+
 def test_pieces_are_the_tokens_and_sequences_are_full(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack_texts(docs).collect()
@@ -43,7 +53,7 @@ def test_pieces_are_the_tokens_and_sequences_are_full(docs, texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         pieces = sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.piece)
         assert [r.start for r in pieces] == np.cumsum([0, *[r.length for r in pieces]])[:-1].tolist()
-        assert [r.ids_crc32 for r in pieces] == [zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in pieces]
+        assert [r.ids for r in pieces] == [ids[r.start : r.start + r.length].tolist() for r in pieces]
         assert sum(r.length for r in pieces) == len(ids)
         total += len(ids)
     sequences = {}
