@@ -9,7 +9,9 @@ merged and packed again, until one partition has seen all that was left.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import uuid
 import zlib
 from functools import lru_cache
@@ -39,26 +41,37 @@ _BIN = "size int, members array<struct<number:long,length:long>>"
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(ranks: bytes) -> tuple[tiktoken.Encoding, tb.WordIds]:
+def _tokenizer(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tuple[re.Pattern | None, tb.WordIds]:
+    """A pattern that finds the added tokens, if there are any, and the ids of chunks."""
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
+    own = {token.encode(): [number] for token, number in added}
+
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.encode_ordinary(w.decode("utf-8")) for w in words]
+        ids = [own.get(w) or encoding.encode_ordinary(w.decode("utf-8")) for w in words]
         return np.array([i for x in ids for i in x], np.int32), np.array([len(x) for x in ids], np.int64)
 
-    return encoding, tb.WordIds(encode)
+    longest_first = sorted(own, key=len, reverse=True)
+    return re.compile(b"|".join(map(re.escape, longest_first))) if own else None, tb.WordIds(encode)
+
+
+def added_tokens(ranks_file: str) -> tuple[tuple[str, int], ...]:
+    """Tokens with an id of their own, such as an end-of-text mark, from the JSON file of the same vocabulary."""
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
+        return tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
 
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def _chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _chunks(data: np.ndarray, offsets: np.ndarray, added: re.Pattern | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of white space, each with the word after it.
 
     No token crosses from a word into the white space after it, so chunks are encoded
     alone.  White space outside ASCII may join what follows; a chunk doesn't end there.
+    Each match of ``added`` is a chunk of its own.
     """
     white = _WHITE[data]
     begins = white.copy()
@@ -71,6 +84,12 @@ def _chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         three |= (a == 0xE3) & (b == 0x80) & (c == 0x80)
         wide = np.concatenate([wide, np.flatnonzero(three) + 2])
     begins[wide[wide + 1 < len(data)] + 1] = False
+    if added and added.search(raw := data.tobytes()):
+        for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
+            for m in added.finditer(raw, a, b):
+                begins[m.start() : m.end()] = False
+                begins[m.start()] = True
+                begins[m.end() : m.end() + 1] = True
     begins[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(begins)
     return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets)
@@ -82,15 +101,15 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
     All pieces of a cut document are full but its first.  A null or empty text is its end id alone.
     """
     with open(ranks_file, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+        vocabulary = docs.sparkSession.sparkContext.broadcast((file.read(), added_tokens(ranks_file)))
 
     def run(batches):
-        _, word_ids = _tokenizer(ranks.value)
+        added, word_ids = _tokenizer(*vocabulary.value)
         for batch in batches:
             for i, j, data, offsets in tb.slices(batch.column(1)):
                 ids, lengths, first = np.empty(0, np.int32), np.empty(0, np.int64), np.zeros(j - i + 1, np.int64)
                 if len(data):
-                    starts, ends, first = _chunks(data, offsets)
+                    starts, ends, first = _chunks(data, offsets, added)
                     ids, lengths = word_ids(data, starts, ends)
                 bounds = np.concatenate([[0], np.cumsum(lengths)])[first].tolist()
                 rows, tokens = [], []

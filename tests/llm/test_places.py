@@ -45,6 +45,16 @@ def test_checksums_are_those_of_the_tokens(spark, docs, texts, tmp_path):
         assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
 
 
+def test_added_tokens_keep_their_id(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    mark = "<|endoftext|>"
+    texts = ["one  " + mark + "\n two" + mark + mark, mark, "a<|endof", "text|> b", f"x\u00a0{mark}\u00a0 y {mark[:-1]}", f"a {mark}'s"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = {r.doc_id: r.ids for r in packing.pack_texts(docs).collect()}
+    assert rows == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+    assert rows[1] == [50256, 2]
+
+
 def test_pieces_are_the_tokens_and_sequences_are_full(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack_texts(docs).collect()
