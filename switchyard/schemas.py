@@ -104,8 +104,14 @@ INTERVENTION_STEPS = _struct(
     ("message_at", _TS),
     ("reject_reason_ids", T.ArrayType(_L, True)),
 )
+MESSAGE_TEXTS = _struct(("message_id", _L), ("received_at", _TS), ("body", _S))
+CODE_LIST_LINES = _struct(("line_id", _L), ("list_name", _S), ("line_no", _L), ("line", _S))
 # Tables that only some jobs need; a folder of exports may lack them.
-OPTIONAL_TABLES = {"intervention_steps": (INTERVENTION_STEPS, "intervention_id", True)}
+OPTIONAL_TABLES = {
+    "intervention_steps": (INTERVENTION_STEPS, "intervention_id", True),
+    "message_texts": (MESSAGE_TEXTS, "message_id", True),
+    "code_list_lines": (CODE_LIST_LINES, "line_id", False),
+}
 
 # Fixed-size reference tables: a few thousand rows at most whatever the
 # scale, so joins against them may be broadcast.

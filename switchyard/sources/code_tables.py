@@ -7,7 +7,7 @@ without a code is kept with a null code, so that a broken list shows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,3 +26,9 @@ def code_table(spark: SparkSession, path: str, header: bool = False) -> DataFram
         .csv(path)
     )
     return df.select(F.nullif(F.trim("code"), F.lit("")).alias("code"), F.trim("description").alias("description"))
+
+
+def code_rows(lines: DataFrame, *kept: Column, line: str = "line") -> DataFrame:
+    """``code, description`` of lines held in a table, after the columns ``kept``; empty lines are left out."""
+    part = lambda n: F.trim(F.get(F.split(line, "\t"), F.lit(n)))
+    return lines.where(F.trim(line) != "").select(*kept, F.nullif(part(0), F.lit("")).alias("code"), part(1).alias("description"))

@@ -2,8 +2,8 @@
 
 Switching steps travel between retailer and distributor as XML messages.
 Each message has a header naming the process, the step, the request code,
-the request time and the supply point (CUPS), and an optional free-text
-note.  ``xml_audit`` parses a whole column of message texts with Spark's
+the request time and the supply point (``Codigo``, its CUPS), and an optional
+free-text comment.  ``xml_audit`` parses a whole column of message texts with Spark's
 XML reader and reports, per message, whether it is well formed and whether
 its content is valid:
 
@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Root element and header fields of a switching message.
-ROOT = "MensajeSwitching"
+ROOT = "Mensaje"
 HEADER_FIELDS = (
     "CodigoDelProceso",
     "CodigoDePaso",
     "CodigoDeSolicitud",
     "FechaSolicitud",
-    "CUPS",
+    "Codigo",
 )
 PROCESS_CODES = ("C1", "C2", "A3", "B1", "M1", "D1", "R1", "W1", "E1")
 CUPS_PATTERN = r"^ES[0-9]{16}[A-Z]{2}([0-9][A-Z])?$"
@@ -40,7 +40,7 @@ CORRUPT = "_corrupt_record"
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("Cabecera", T.StructType([T.StructField(f, T.StringType()) for f in HEADER_FIELDS])),
-        T.StructField("Observaciones", T.StringType()),
+        T.StructField("Comentarios", T.StringType()),
         T.StructField(CORRUPT, T.StringType()),
     ]
 )
@@ -58,9 +58,9 @@ def _field_checks(header: Column) -> list[tuple[str, Column]]:
         ("request_code", ~F.coalesce(field("CodigoDeSolicitud").rlike("^[0-9]+$"), F.lit(False))),
         (
             "request_time",
-            F.try_to_timestamp(field("FechaSolicitud"), F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNull(),
+            F.try_to_timestamp(field("FechaSolicitud"), F.lit("yyyy-MM-dd HH:mm:ss")).isNull(),
         ),
-        ("cups", ~F.coalesce(field("CUPS").rlike(CUPS_PATTERN), F.lit(False))),
+        ("cups", ~F.coalesce(field("Codigo").rlike(CUPS_PATTERN), F.lit(False))),
     ]
 
 
