@@ -111,13 +111,10 @@ def shard(docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_id", buck
 def shard_documents(spark: SparkSession, path: str, shards: int = 24) -> DataFrame:
     """Shard and slot of every document, with the size and checksum by which a written shard can be verified."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = read(spark, path, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return shard(docs, shards).select(
+    return shard(read(spark, path, "documents"), shards).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

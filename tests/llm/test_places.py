@@ -26,6 +26,14 @@ def test_shards_do_not_depend_on_partitions(docs):
     assert place(docs) == place(docs.repartition(7)) != {r.doc_id: (r.shard, r.slot) for r in sharding.shard(docs, 3, seed=1).collect()}
 
 
+def test_whole_documents_move_to_their_shards(spark, docs, texts, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = sharding.shard_documents(spark, str(tmp_path), 3)
+    assert {r.doc_id: r.text_crc32 for r in placed.collect()} == {i: zlib.crc32((t or "").encode()) for i, t in texts.items()}
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("crc32(") < plan.index("Window")  # the checksum is taken after the rows are placed
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert best_sizes([5, 4, 4, 3, 2], 9) == [[4, 3, 2], [5, 4]]
     assert packing.best_fit([], 9) == []
