@@ -7,6 +7,7 @@ suggest another kind of number lower it, and enough confidence confirms it.
 
 from __future__ import annotations
 
+import bisect
 import re
 
 import pyarrow as pa
@@ -76,7 +77,7 @@ def _certain(text: str, digits: bool):
     rest = []
     spans = list(_emails(text))
     if digits:
-        spans += [("ip", m.start(), m.end(), 0.9) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+        spans += [("ip", m.start(), m.end(), 0.9) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split("."))]
         for m in _CARD.finditer(text):
             number = _digits(m[0]) if len(m[0]) > 12 else ""
             if 13 <= len(number) <= 19 and luhn(number):
@@ -123,17 +124,42 @@ def _weighed(text: str, runs, digits: bool):
         yield "secret", m.start(1), m.end(1), 0.6, any(c.isdigit() for c in m[1])
 
 
+class _Taken:
+    """The parts of a text that spans cover, as separate stretches in order."""
+
+    def __init__(self, spans):
+        self.starts, self.ends = [], []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def free(self, start: int, end: int) -> bool:
+        at = bisect.bisect_right(self.ends, start)
+        return at == len(self.starts) or end <= self.starts[at]
+
+    def add(self, start: int, end: int) -> None:
+        """Add a free span."""
+        at = bisect.bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float, bool]]:
     """``(kind, start, end, confidence, certain)`` in code points, by kind and start; an added span never overlaps a certain one."""
     digits = _GROUP.search(text) is not None
     certain, runs = _certain(text, digits)
     found = [(*s, True) for s in certain]
+    taken = _Taken((s[1], s[2]) for s in certain)
     for kind, start, end, score, passed in _weighed(text, runs, digits):
         near = text[max(0, start - NEARBY) : start] + " " + text[end : end + NEARBY]
         for_it, against = _CONTEXT[kind]
         score += 0.4 * passed + 0.2 * bool(for_it.search(near)) - 0.2 * bool(against.search(near))
-        if score >= CONFIRMED - 1e-9 and all(end <= s[1] or s[2] <= start for s in found):
+        if score >= CONFIRMED - 1e-9 and taken.free(start, end):
             found.append((kind, start, end, min(score, 1.0), False))
+            taken.add(start, end)
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
@@ -141,7 +167,10 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int3
 
 
 def personal_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key, spans``: personal data in each whole text; a null text has none.  Only the two named columns are read."""
+    """``key, spans``: personal data in each whole text; a null text has none.
+
+    Only the two named columns are read, and repeated rows give repeated results.
+    """
 
     def run(batches):
         for batch in batches:

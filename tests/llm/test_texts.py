@@ -114,3 +114,35 @@ def test_toxicity_counts_every_labelled_text(spark):
     model = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
     _, contexts, *_ = toxicity._letters(np.frombuffer(b"w", np.uint8), np.array([0]), np.array([1]))
     assert model.contexts[contexts][:, :2].tolist() == [[6000, 1000]] * 2
+
+
+def checked_by_luhn(digits):
+    return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def base_spans(text):
+    """The certain spans by the plain patterns."""
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and checked_by_luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (form, holds) in kinds.items() for m in re.finditer(form, text) if holds(m)]
+
+
+def test_certain_spans_equal_the_plain_patterns():
+    # Random runs of characters, made up for the test.
+    pick = np.random.default_rng(5)
+    parts = ["@", ".", "-", " ", "+", "0", "1", "25", "255", "4111 1111", "1111 1111", "a", "b.c", "(", "é", "4111111111111111", "_%"]
+    for _ in range(4000):
+        text = "".join(pick.choice(parts, pick.integers(1, 25)))
+        assert [s[:3] for s in personal.find_spans(text) if s[4]] == base_spans(text), text
+
+
+def test_very_long_texts_of_numbers():
+    assert personal.find_spans("0" * 5000 + ".0.0.0")[0][:3] == ("ip", 0, 5006)
+    assert not [s for s in personal.find_spans("1" * 5000 + ".0.0.0") if s[0] == "ip"]
+    many = "call 555 010 7788, " * 50_000  # a made-up number, in a text of about a million characters
+    assert len(personal.find_spans(many)) == 50_000
