@@ -107,7 +107,7 @@ def _judge(shard: Shard, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _symbols(data: np.ndarray, offsets: np.ndarray):
     starts, ends, first = tb.words(data, offsets)
     hashes = tb.word_hashes(data, starts, ends)
-    return hashes.astype(np.uint32), tb.mix(hashes.astype(np.uint32).astype(np.uint64) + np.uint64(1)), first
+    return hashes, tb.mix(hashes + np.uint64(1)), first
 
 
 def _remove(data, offsets, text, starts, ends):
@@ -133,7 +133,7 @@ def remove_repeated_words(docs: DataFrame, width: int = WIDTH, text: str = "text
     one space, as UTF-8), ``_symbols`` (words), ``_removed`` and ``_spans``.  Null and empty
     texts have no words.
     """
-    passages = Passages(width, min(GRAM, width), _symbols, np.uint32, True, _judge, _remove, 4 << 20)
+    passages = Passages(width, min(GRAM, width), _symbols, np.uint64, True, _judge, _remove, 4 << 20)
     return remove_repeated(docs, passages, text, key)
 
 

@@ -35,23 +35,26 @@ PERCENT = 80
 STAR_ROUNDS = 1
 
 _INDEX = "part int, sets binary, sizes binary, counts binary, tokens binary, ranks binary"
-_HASH = np.uint64((1 << 48) - 1)
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles (48-bit) of all texts in order, how many each text has, and a hash of each text's set."""
+    """Distinct shingles (64-bit) of all texts in order, how many each text has, and a hash of each text's set."""
     texts = len(offsets) - 1
     lower = data + np.uint8(32) * ((data >= 65) & (data <= 90))
     starts, ends, first = tb.words(lower, offsets)
     words = np.diff(first)
     runs = np.where(words >= size, words - size + 1, np.minimum(words, 1))
     at = tb.ranges(first[:-1], runs)
-    text = np.repeat(np.arange(texts, dtype=np.uint64), runs)
+    text = np.repeat(np.arange(texts, dtype=np.uint16), runs)  # a slice has no more texts than that
     if not len(at):
         return np.empty(0, np.uint64), np.zeros(texts, np.int64), np.zeros(texts, np.int64)
     hashes = tb.span_hashes(tb.rolling(tb.word_hashes(lower, starts, ends)), at, np.minimum(at + size, np.repeat(first[1:], runs)))
-    keys = np.unique((text << np.uint64(48)) | (hashes & _HASH))
-    text, tokens = (keys >> np.uint64(48)).astype(np.int64), keys & _HASH
+    order = np.argsort(hashes)
+    order = order[np.argsort(text[order], kind="stable")]
+    text, tokens = text[order], hashes[order]
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[1:] != tokens[:-1]) | (text[1:] != text[:-1])
+    text, tokens = text[new], tokens[new]
     counts = np.bincount(text, minlength=texts)
     total = np.concatenate([[np.uint64(0)], np.cumsum(tb.mix(tokens + np.uint64(7)), dtype=np.uint64)])
     ends = np.cumsum(counts)
@@ -80,7 +83,7 @@ def _send_tokens(size: int, ranges: int):
                 rows = []
                 for p, at in _cut(part):
                     own, n = np.unique(text[at], return_counts=True)
-                    rows.append((p, sets[own], counts[own].astype(np.int32), n.astype(np.int32), tokens[at].astype(np.uint32), np.empty(0, np.uint8)))
+                    rows.append((p, sets[own], counts[own].astype(np.int32), n.astype(np.int32), tokens[at], np.empty(0, np.uint8)))
                 yield from _table(rows, _INDEX).to_batches()
 
     return run
@@ -93,17 +96,17 @@ def _shared_tokens(buckets: int):
         sets, _ = _joined(table, "sets", np.int64)
         sizes, _ = _joined(table, "sizes", np.int32)
         counts, _ = _joined(table, "counts", np.int32)
-        tokens, _ = _joined(table, "tokens", np.uint32)
-        part = table["part"][0].as_py()
+        tokens, _ = _joined(table, "tokens", np.uint64)
         sets, at, which = np.unique(sets, return_index=True, return_inverse=True)
         sizes = sizes[at]
-        keys = np.unique((tokens.astype(np.uint64) << np.uint64(32)) | np.repeat(which, counts).astype(np.uint64))
-        tokens, own = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        new = np.flatnonzero(np.diff(tokens, prepend=-1))
-        number = np.diff(new, append=len(tokens))
+        tokens, token = np.unique(tokens, return_inverse=True)
+        keys = np.unique((token.astype(np.uint64) << np.uint64(32)) | np.repeat(which, counts).astype(np.uint64))
+        token, own = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        new = np.flatnonzero(np.diff(token, prepend=-1))
+        number = np.diff(new, append=len(token))
         number = np.repeat(number, number)
         keep = number > 1
-        tokens, own, number = tokens[keep], own[keep], number[keep]
+        tokens, own, number = tokens[token[keep]], own[keep], number[keep]
         order = np.argsort(own, kind="stable")
         tokens, own, rank = tokens[order], own[order], np.ceil(4 * np.log2(number[order])).astype(np.uint8)
         held, counts = np.unique(own, return_counts=True)
@@ -111,23 +114,12 @@ def _shared_tokens(buckets: int):
         rows = []
         for bucket, at in _cut(sets[held] % buckets):
             take = tb.ranges(begins[at], counts[at])
-            full = (np.uint64(part) << np.uint64(32)) + tokens[take].astype(np.uint64)
-            rows.append((bucket, sets[held[at]], sizes[held[at]], counts[at].astype(np.int32), full, rank[take]))
+            rows.append((bucket, sets[held[at]], sizes[held[at]], counts[at].astype(np.int32), tokens[take], rank[take]))
         return _table(rows, _INDEX)
 
     return run
 
 
-def _pack(tokens: np.ndarray) -> bytes:
-    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-
-
-def _unpack(raw: bytes) -> np.ndarray:
-    wide = np.zeros((len(raw) // 5, 8), np.uint8)
-    wide[:, :5] = np.frombuffer(raw, np.uint8).reshape(-1, 5)
-    return wide.view("<u8").ravel()
-
-
 def _prefixes(percent: int):
     """Of each set that can have a partner: its shared tokens and those of its prefix."""
 
@@ -138,7 +130,7 @@ def _prefixes(percent: int):
         tokens, _ = _joined(table, "tokens", np.uint64)
         ranks, _ = _joined(table, "ranks", np.uint8)
         own = np.repeat(sets, counts)
-        tokens = tb.mix(tokens + np.uint64(3)) >> np.uint64(24)
+        tokens = tb.mix(tokens + np.uint64(3))
         order = np.lexsort((tokens, ranks, own))
         own, tokens = own[order], tokens[order]
         sets, at = np.unique(sets, return_index=True)
@@ -148,7 +140,7 @@ def _prefixes(percent: int):
             # Tokens that no other set has come first in the order and can't be shared.
             prefix = n - -(-percent * n // 100) + 1 - (n - (b - a))
             if prefix > 0:
-                rows.append((s, n, prefix, _pack(np.sort(tokens[a:b])), tokens[a : a + prefix].astype(np.int64)))
+                rows.append((s, n, prefix, np.sort(tokens[a:b]).tobytes(), tokens[a : a + prefix].astype(np.int64)))
         columns = list(zip(*rows)) or [()] * 5
         return pa.table(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())))], ["set", "size", "prefix", "tokens", "first"]
@@ -166,7 +158,7 @@ def _similar(percent: int):
             names = ("a", "b", "a_size", "b_size", "a_prefix", "b_prefix", "a_tokens", "b_tokens")
             found = []
             for a, b, m, n, p, q, left, right in zip(*(batch.column(c).to_pylist() for c in names)):
-                left, right = _unpack(left), _unpack(right)
+                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
                 # Two more orders: by token number, and by a scrambled one.
                 if not np.isin(left[:p], right[:q]).any():
                     continue
@@ -237,7 +229,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
     shared = index.groupBy("part").applyInArrow(_shared_tokens(buckets), _INDEX)
     sets = kept(shared.groupBy("part").applyInArrow(_prefixes(percent), _PREFIXES))
 
-    postings = sets.select("set", "size", F.expr("octet_length(tokens) div 5").alias("shared"), F.posexplode("first").alias("at", "token"))
+    postings = sets.select("set", "size", F.expr("octet_length(tokens) div 8").alias("shared"), F.posexplode("first").alias("at", "token"))
     # The tokens from here on, and the largest set that can be similar if no earlier one is shared.
     place, reach = F.expr("size - shared + at"), F.expr(f"(shared - at) * {100 + percent} div {percent} - size")
     alone = F.expr("(size - shared) / size")

@@ -35,6 +35,8 @@ SLACK = 2
 FAN_IN = 8
 #: Underfull sequences that one task packs at most.
 TASK_ITEMS = 500_000
+#: Words whose tokens a task keeps in memory.
+REMEMBERED = 400_000
 
 _PIECE = "doc_id long, piece int, start long, length long, ids array<int>"
 _BIN = "size int, members array<struct<number:long,length:long>>"
@@ -53,7 +55,7 @@ def _tokenizer(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tuple[re.Pat
         return np.array([i for x in ids for i in x], np.int32), np.array([len(x) for x in ids], np.int64)
 
     longest_first = sorted(own, key=len, reverse=True)
-    return re.compile(b"|".join(map(re.escape, longest_first))) if own else None, tb.WordIds(encode)
+    return re.compile(b"|".join(map(re.escape, longest_first))) if own else None, tb.WordIds(encode, REMEMBERED)
 
 
 def added_tokens(ranks_file: str) -> tuple[tuple[str, int], ...]:
@@ -105,6 +107,10 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
 
     def run(batches):
         added, word_ids = _tokenizer(*vocabulary.value)
+        yield from pieces(batches, added, word_ids)
+        word_ids.clear()  # workers live on and do other work
+
+    def pieces(batches, added, word_ids):
         for batch in batches:
             for i, j, data, offsets in tb.slices(batch.column(1)):
                 ids, lengths, first = np.empty(0, np.int32), np.empty(0, np.int64), np.zeros(j - i + 1, np.int64)

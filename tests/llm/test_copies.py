@@ -6,9 +6,11 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from switchyard.llm import automata, neighbours, suffixes
+from switchyard.llm import textbytes as tb
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -61,3 +63,26 @@ def test_groups_equal_comparing_all_pairs(docs, texts):
     rows = {r.doc_id: (r.n_shingles, r.component_id) for r in neighbours.similar_groups(docs).collect()}
     assert rows == {d: (len(sets[d]), group[d]) for d in sets}
     assert neighbours.similar_groups(docs.limit(0)).count() == 0
+
+
+def words_that_share_half_a_hash(spread=lambda h: h):
+    """Pairs of different words whose hashes agree in their lower 32 bits, found by hashing many numbers."""
+    names = [f"ref{i}" for i in range(400_000)]
+    data = np.frombuffer(" ".join(names).encode(), np.uint8)
+    low = spread(tb.word_hashes(data, *tb.words(data, np.array([0, len(data)]))[:2])).astype(np.uint32)
+    order = np.argsort(low)
+    return [(names[order[i]], names[order[i + 1]]) for i in np.flatnonzero(np.diff(low[order]) == 0)]
+
+
+def test_similar_hashes_make_no_copies(spark):
+    pairs = words_that_share_half_a_hash()
+    assert len(pairs) > 5
+    notice = " ".join(f"w{i}" for i in range(34)) + " "
+    rows = [(10 * i + j, notice + word) for i, pair in enumerate(pairs) for j, word in enumerate(pair)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r._removed for r in automata.remove_repeated_words(table).collect()} == {0}
+    # Shingles of one word each; two texts share 12 of 16, and two more only in half of the hash.
+    few = " ".join(f"v{i}" for i in range(12))
+    (a, b), (c, d) = words_that_share_half_a_hash(tb.mix)[:2]
+    table = spark.createDataFrame([(1, f"{few} {a} {c}"), (2, f"{few} {b} {d}")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in neighbours.similar_groups(table, size=1).collect()} == {1: 1, 2: 2}
