@@ -112,8 +112,27 @@ def test_toxicity_on_held_out_texts(spark, texts):
 def test_toxicity_counts_every_labelled_text(spark):
     table = spark.range(7000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"), (F.col("id") % 7 == 0).cast("int").alias("toxic"))
     model = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
-    _, contexts, *_ = toxicity._letters(np.frombuffer(b"w", np.uint8), np.array([0]), np.array([1]))
-    assert model.contexts[contexts][:, :2].tolist() == [[6000, 1000]] * 2
+    keys, _ = toxicity._letters(np.frombuffer(b"w", np.uint8), np.array([0]), np.array([1]))
+    assert model.contexts[toxicity._slots(keys)[1]][:, :2].tolist() == [[6000, 1000]] * 2
+
+
+def test_letters_equal_a_plain_count(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 300)
+    monkeypatch.setattr(toxicity, "HELD_LETTERS", 50)
+    want = Counter()
+    for i, text in texts.items():
+        for word in re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode()):
+            want.update((int.from_bytes((word + b" ")[:n]) & (2**63 - 1), i % 2) for n in range(1, min(len(word) + 1, 8) + 1))
+    found = toxicity.count_letters(docs.selectExpr("text", "int(doc_id % 2) AS toxic", "doc_id % 4 = 1 AS held")).collect()
+    assert len(found) == len({key for key, _ in want})
+    assert all((r.ordinary, r.toxic) == (want[r.key, 0], want[r.key, 1]) and r.held_ordinary == 0 and r.held_toxic <= r.toxic for r in found)
+
+
+def test_nothing_is_toxic_without_labels(spark, docs, texts):
+    for labels in ([], [(1, 0), (2, 0)], [(3, None)]):
+        model = toxicity.learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        scores = [r.score for r in toxicity.score_toxicity(docs, model).collect()]
+        assert len(scores) == len(texts) and max(scores) < 0.01
 
 
 def checked_by_luhn(digits):
