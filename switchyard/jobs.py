@@ -30,6 +30,9 @@ from switchyard.plans import models as MO
 from switchyard.plans import report as RP
 from switchyard.plans import summaries as S
 from switchyard.sources import loading as LO
+from switchyard.sources import message_steps as MS
+from switchyard.sources import messages as ME
+from switchyard.sources.code_tables import code_rows
 from switchyard.sources.tables import load_tables
 from switchyard.streaming import case_state as SCS
 from switchyard.streaming import step_counts as SSC
@@ -318,6 +321,23 @@ def load_switching_tables(spark: SparkSession, path: str) -> DataFrame:
     return LO.load_counts(load_tables(spark, path, strict=True))
 
 
+def code_table_load(spark: SparkSession, path: str) -> DataFrame:
+    """The province and rejection reason code lists, read from the lines as they arrived."""
+    lines = _tables(spark, path).clean("code_list_lines")
+    heading = (F.col("list_name") == "provinces") & (F.col("line_no") == 1)
+    return code_rows(lines.where(~heading), F.col("list_name").alias("table_name")).distinct()
+
+
+def xml_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Well-formedness and content of the archived messages."""
+    return ME.xml_audit(MS.archived_messages(_tables(spark, path)), xml_col="body")
+
+
+def message_import(spark: SparkSession, path: str) -> DataFrame:
+    """The step that each archived message reports, its case, and what is wrong with it."""
+    return MS.message_import(_tables(spark, path))
+
+
 def streamed_step_counts(spark: SparkSession, path: str) -> DataFrame:
     """Step counts kept by a stream over the step details, run until it has caught up."""
     return SSC.run_step_counts(spark, path)
