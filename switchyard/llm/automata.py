@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.llm import textbytes as tb
-from switchyard.llm.passages import Passages, Shard, covered, remove_repeated
+from switchyard.llm.passages import Contents, Passages, covered, remove_repeated
 from switchyard.llm.tables import read
 
 WIDTH = 35
@@ -81,27 +81,20 @@ class SuffixAutomaton:
         return best
 
 
-def _judge(shard: Shard, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    first, which = shard.distinct()
-    weights = np.bincount(which, minlength=len(first)).tolist()
-    ends = np.cumsum(shard.lengths)
+def _judge(contents: Contents, width: int) -> tuple[np.ndarray, ...]:
+    lengths = contents.lengths
+    begins = np.cumsum(lengths) - lengths
     automaton, paths = SuffixAutomaton(), []
-    for segment, weight in zip(first.tolist(), weights):
-        paths += automaton.add(shard.symbols[ends[segment] - shard.lengths[segment] : ends[segment]].tolist(), weight)
+    for begin, length, count in zip(begins.tolist(), lengths.tolist(), contents.counts.tolist()):
+        paths += automaton.add(contents.symbols[begin : begin + length].tolist(), count)
     matched = automaton.repeated_lengths()[np.array(paths, np.int64)] >= width
     # Runs of windows (by their last word) that reach the threshold, within each distinct passage.
-    lengths = shard.lengths[first]
-    begins = np.cumsum(lengths) - lengths
     edge = np.zeros(len(matched) + 1, bool)
     edge[begins] = edge[-1] = True
     starts = np.flatnonzero(matched & (edge[:-1] | ~np.concatenate([[False], matched[:-1]])))
     stops = np.flatnonzero(matched & (edge[1:] | ~np.concatenate([matched[1:], [False]]))) + 1
     owner = np.searchsorted(begins, starts, "right") - 1
-    runs = np.bincount(owner, minlength=len(first))
-    offset = np.cumsum(runs) - runs
-    at = tb.ranges(offset[which], runs[which])
-    segment = np.repeat(np.arange(len(which)), runs[which])
-    return segment, (starts - begins[owner])[at] - width + 1, (stops - begins[owner])[at] - width + 1
+    return owner, starts - begins[owner] - width + 1, stops - begins[owner] - width + 1, contents.ids[owner]
 
 
 def _symbols(data: np.ndarray, offsets: np.ndarray):

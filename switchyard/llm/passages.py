@@ -5,19 +5,21 @@ has a mark: the smallest hash of the short grams in it.  Equal windows have equa
 marks, so once segments (runs of windows with one mark) are dealt out by mark, all
 occurrences of a window meet in one shard.
 
-1. All marks are dealt out and those seen once are dropped; most text ends here.
-2. Segments with a repeated mark go to the shard of that mark.
+1. Each bucket of texts sends its different marks; those seen once are dropped, and most text with them.
+2. Each bucket sends its different segments with a repeated mark to the shard of that mark,
+   with the number of their copies and the smallest id among them.
 3. Each shard decides with an index of its own which windows to remove.
-4. The verdicts go back to the texts.
+4. The verdicts go back to the buckets, which find the segments in their texts again.
 
-Texts are shuffled once, in buckets of bounded size; both steps that need them read
+A passage with any number of copies thus reaches its shard at most once from each bucket.
+Texts are shuffled once, in buckets of bounded size; all steps that need them read
 the same shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,31 +32,33 @@ from switchyard.llm import textbytes as tb
 
 _SLICE = 1 << 18
 _PACK, _UNPACK = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
-_MARKS = "part int, keys binary, counts binary, marks binary"
-_SEGMENTS = "part int, keys binary, ids binary, docs binary, starts binary, lengths binary, symbols binary"
-_SPANS = "part int, keys binary, starts binary, ends binary"
+_MARKS = "part int, bucket int, marks binary, again binary"
+_REPEATED = "part int, marks binary"
+_SEGMENTS = "part int, bucket int, hashes binary, ids binary, counts binary, lengths binary, symbols binary"
+_SPANS = "part int, hashes binary, starts binary, ends binary, keepers binary"
+RESULTS = {"_kept": "binary", "_symbols": "long", "_removed": "long", "_spans": "long"}
 
 
 @dataclass(frozen=True)
-class Shard:
-    """Segments of one shard: where each comes from, and the symbols of all in one array."""
+class Contents:
+    """Different segments one after the other, with the smallest id and the number of the copies of each."""
 
-    ids: np.ndarray
-    lengths: np.ndarray
     symbols: np.ndarray
+    lengths: np.ndarray
+    ids: np.ndarray
+    counts: np.ndarray
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """One segment of each content, and for every segment its content."""
-        ends = np.cumsum(self.lengths)
-        hashes, i = np.empty(len(ends), np.uint64), 0
-        while i < len(ends):  # in parts, as hashing takes many times the memory of the symbols
-            start = ends[i] - self.lengths[i]
-            j = max(i + 1, int(np.searchsorted(ends, start + _SLICE, "right")))
-            sums = tb.rolling(tb.mix(self.symbols[start : ends[j - 1]].astype(np.uint64) + np.uint64(1)))
-            hashes[i:j] = tb.span_hashes(sums, ends[i:j] - self.lengths[i:j] - start, ends[i:j] - start)
-            i = j
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        return first, which
+
+@dataclass(frozen=True)
+class Segments:
+    """Runs of windows with one mark in a slice of texts."""
+
+    text: np.ndarray
+    first: np.ndarray  # its first symbol, counted from the start of the slice
+    lengths: np.ndarray  # in symbols
+    marks: np.ndarray
+    twice: np.ndarray  # whether the mark occurs twice in the segment
+    hashes: np.ndarray  # of the symbols
 
 
 @dataclass(frozen=True)
@@ -65,16 +69,16 @@ class Passages:
     gram: int
     symbols: Callable  # (bytes, offsets) -> (symbols, hash values, offsets in symbols)
     kind: type
-    within: bool  # whether repeats within one text count
-    judge: Callable  # (Shard, width) -> (segment, first window, end window) of runs to remove
+    within: bool  # whether repeats within one text count, and the first occurrence goes too
+    judge: Callable  # (Contents, width) -> (content, first window, end window, smallest id) of repeated runs
     remove: Callable  # (bytes, offsets, text numbers, starts, ends) -> (kept texts, symbols, removed, spans)
     shard_bytes: int
 
-    def segments(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Text, first window, end window and mark of every segment, and whether its mark occurs in it twice."""
+    def segments(self, values: np.ndarray, offsets: np.ndarray) -> Segments:
         n, grams = len(values), self.width - self.gram + 1
         if n < self.width:
-            return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64), np.empty(0, bool))
+            none = np.empty(0, np.int64)
+            return Segments(none, none, none, none.astype(np.uint64), none.astype(bool), none.astype(np.uint64))
         sums = tb.rolling(values)
         gram = tb.mix((sums[self.gram :] - sums[: -self.gram]) * tb.powers(tb._INVERSE, n)[: n - self.gram + 1])
         low, size = gram, 1
@@ -92,13 +96,20 @@ class Passages:
         change[1:-1] = (low[1:] != low[:-1]) | (valid[1:] != valid[:-1])
         change[offsets[:-1][long]] = True
         first, end = np.flatnonzero(change[:-1] & valid), np.flatnonzero(change[1:] & valid) + 1
-        mark = low[first]
+        mark, lengths = low[first], end - first + self.width - 1
         twice = np.zeros(len(first), bool)
         if self.within and len(first):
-            lengths = end - first + grams - 1
-            same = gram[tb.ranges(first, lengths)] == np.repeat(mark, lengths)
-            twice = np.add.reduceat(same, np.cumsum(lengths) - lengths, dtype=np.int64) > 1
-        return np.searchsorted(offsets, first, "right") - 1, first, end, tb.mix(mark + np.uint64(1)), twice
+            own = lengths - self.gram + 1
+            same = gram[tb.ranges(first, own)] == np.repeat(mark, own)
+            twice = np.add.reduceat(same, np.cumsum(own) - own, dtype=np.int64) > 1
+        text = np.searchsorted(offsets, first, "right") - 1
+        return Segments(text, first, lengths, tb.mix(mark + np.uint64(1)), twice, tb.span_hashes(sums, first, first + lengths))
+
+    def slices(self, column) -> Iterator[tuple[int, np.ndarray, np.ndarray, Segments]]:
+        """``(first row, symbols, offsets in symbols, segments)`` of each slice of a column of texts."""
+        for i, _, data, offsets in tb.slices(column, _SLICE):
+            symbols, values, offsets = self.symbols(data, offsets)
+            yield i, symbols, offsets, self.segments(values, offsets)
 
 
 def _cut(parts: np.ndarray):
@@ -109,11 +120,12 @@ def _cut(parts: np.ndarray):
 
 
 def _table(rows: list[tuple], schema: str) -> pa.Table:
-    names = [c.split()[0] for c in schema.split(", ")]
-    columns = list(zip(*rows)) or [()] * len(names)
-    types = [pa.int32() if n == "part" else pa.binary() for n in names]
-    packed = lambda name, x: x if isinstance(x, int) else _PACK.compress(x.tobytes()) if name == "symbols" else x.tobytes()
-    return pa.table([pa.array([packed(n, x) for x in c], t) for n, c, t in zip(names, columns, types)], names)
+    fields = [c.split() for c in schema.split(", ")]
+    columns = list(zip(*rows)) or [()] * len(fields)
+    packed = lambda name, x: _PACK.compress(x.tobytes()) if name == "symbols" else x.tobytes()
+    arrays = [pa.array(c, pa.int32()) if kind == "int" else pa.array([packed(n, x) for x in c], pa.binary()) for (n, kind), c in zip(fields, columns)]
+    tb.release()
+    return pa.table(arrays, [n for n, _ in fields])
 
 
 def _joined(table: pa.Table, name: str, kind) -> tuple[np.ndarray, np.ndarray]:
@@ -122,116 +134,122 @@ def _joined(table: pa.Table, name: str, kind) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(values) if values else np.empty(0, kind), np.array([len(v) for v in values], np.int64)
 
 
-def _send_marks(passages: Passages, ranges: int):
-    def run(batches):
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for i, _, data, offsets in tb.slices(batch.column(1), _SLICE):
-                _, values, offsets = passages.symbols(data, offsets)
-                text, _, _, mark, twice = passages.segments(values, offsets)
-                text, mark = np.append(text, text[twice]), np.append(mark, mark[twice])
-                rows = []
-                for part, at in _cut((mark >> np.uint64(32)).astype(np.int64) % ranges):
-                    at = at[np.argsort(text[at], kind="stable")]
-                    docs, counts = np.unique(text[at], return_counts=True)
-                    rows.append((part, keys[i + docs], counts.astype(np.int32), mark[at].astype(np.uint32)))
-                yield from _table(rows, _MARKS).to_batches()
-
-    return run
+def _places(marks: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The range that each mark belongs to, and its number there."""
+    return ((marks >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64), marks.astype(np.uint32)
 
 
-def _repeated_marks(passages: Passages, buckets: int):
-    def run(table: pa.Table) -> pa.Table:
-        keys, _ = _joined(table, "keys", np.int64)
-        counts, _ = _joined(table, "counts", np.int32)
-        marks, _ = _joined(table, "marks", np.uint32)
-        part = table["part"][0].as_py()
-        doc = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
+def _send_marks(passages: Passages, ranges: int):
+    def run(group: tuple, docs: pa.Table) -> pa.Table:
+        found = [(s.marks, i + s.text, s.twice) for i, _, _, s in passages.slices(docs["body"])]
+        marks, text, twice = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(marks, kind="stable")
-        marks, doc = marks[order], doc[order]
-        new = np.flatnonzero(np.diff(marks.astype(np.int64), prepend=-1))
+        marks, text, twice = marks[order], text[order], twice[order]
+        new = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]])[: len(marks)])
+        if not len(new):
+            return _table([], _MARKS)
         if passages.within:
-            again = np.diff(new, append=len(marks)) > 1
+            again = (np.diff(new, append=len(marks)) > 1) | np.logical_or.reduceat(twice, new)
         else:
-            again = np.minimum.reduceat(doc, new) != np.maximum.reduceat(doc, new) if len(new) else new > 0
-        keep = np.repeat(again, np.diff(new, append=len(marks)))
-        marks, doc = marks[keep], doc[keep]
-        order = np.argsort(doc, kind="stable")
-        docs, counts = np.unique(doc, return_counts=True)
-        begins = np.cumsum(counts) - counts
-        rows = []
-        for bucket, at in _cut(keys[docs] % buckets):
-            own = marks[order[tb.ranges(begins[at], counts[at])]]
-            rows.append((bucket, keys[docs[at]], counts[at].astype(np.int32), (np.uint64(part) << np.uint64(32)) + own))
-        return _table(rows, _MARKS)
+            again = np.minimum.reduceat(text, new) != np.maximum.reduceat(text, new)
+        part, number = _places(marks[new], ranges)
+        return _table([(p, group[0].as_py(), number[at], again[at]) for p, at in _cut(part)], _MARKS)
 
     return run
 
 
+def _repeated_marks(table: pa.Table) -> pa.Table:
+    """Tell each bucket which of its marks occur again, there or elsewhere."""
+    marks, sizes = _joined(table, "marks", np.uint32)
+    again, _ = _joined(table, "again", bool)
+    bucket = np.repeat(table["bucket"].to_numpy(), sizes)
+    order = np.argsort(marks, kind="stable")
+    marks, again, bucket = marks[order], again[order], bucket[order]
+    new = np.flatnonzero(np.diff(marks.astype(np.int64), prepend=-1))
+    copies = np.diff(new, append=len(marks))
+    keep = np.repeat((copies > 1) | np.logical_or.reduceat(again, new), copies)
+    marks = (np.uint64(table["part"][0].as_py()) << np.uint64(32)) + marks[keep]
+    return _table([(b, marks[at]) for b, at in _cut(bucket[keep])], _REPEATED)
+
+
 def _send_segments(passages: Passages, ranges: int, shards: int):
-    def run(docs: pa.Table, marks: pa.Table) -> pa.Table:
-        rows: list[tuple] = []
-        if docs.num_rows and marks.num_rows:
-            wanted_keys, _ = _joined(marks, "keys", np.int64)
-            counts, _ = _joined(marks, "counts", np.int32)
-            wanted, _ = _joined(marks, "marks", np.uint64)
-            wanted = np.unique(tb.mix(wanted + tb.mix(np.repeat(wanted_keys, counts).astype(np.uint64))))
-            docs = docs.filter(pa.array(np.isin(docs["_key"].to_numpy(), wanted_keys)))
-            keys, ids = docs["_key"].to_numpy(), docs["_id"].to_numpy()
-            found = []
-            for i, _, data, offsets in tb.slices(docs["_text"], _SLICE):
-                symbols, values, offsets = passages.symbols(data, offsets)
-                text, first, end, mark, _ = passages.segments(values, offsets)
-                part = (mark >> np.uint64(32)) % np.uint64(ranges)
-                sent = (part << np.uint64(32)) + mark.astype(np.uint32)
-                known = tb.mix(sent + tb.mix(keys[i + text].astype(np.uint64)))
-                at = np.minimum(np.searchsorted(wanted, known), len(wanted) - 1)
-                at = np.flatnonzero(wanted[at] == known)
-                lengths = end[at] - first[at] + passages.width - 1
-                found.append((i + text[at], first[at] - offsets[text[at]], lengths, (mark[at] % np.uint64(shards)).astype(np.int64), symbols[tb.ranges(first[at], lengths)]))
-            text, starts, lengths, shard, symbols = (np.concatenate(x) for x in zip(*found))
-            begins = np.cumsum(lengths) - lengths
-            for part, at in _cut(shard):
-                own, doc = np.unique(text[at], return_inverse=True)
-                rows.append((part, keys[own], ids[own], doc.astype(np.int32), starts[at].astype(np.int32), lengths[at].astype(np.int32), symbols[tb.ranges(begins[at], lengths[at])]))
+    def run(group: tuple, docs: pa.Table, repeated: pa.Table) -> pa.Table:
+        wanted = np.sort(_joined(repeated, "marks", np.uint64)[0])
+        if not len(wanted) or not docs.num_rows:
+            return _table([], _SEGMENTS)
+        ids, copies, sent = docs["id"].to_numpy(), [], []
+        seen = np.empty(0, np.uint64)
+        for i, symbols, _, s in passages.slices(docs["body"]):
+            part, number = _places(s.marks, ranges)
+            mark = (part.astype(np.uint64) << np.uint64(32)) + number
+            at = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, mark), len(wanted) - 1)] == mark)
+            copies.append((s.hashes[at], ids[i + s.text[at]]))
+            new, first = np.unique(s.hashes[at], return_index=True)
+            fresh = ~np.isin(new, seen, assume_unique=True)
+            new, at = new[fresh], at[first[fresh]]
+            seen = np.concatenate([seen, new])
+            sent.append((s.lengths[at], (s.marks[at] % np.uint64(shards)).astype(np.int64), symbols[tb.ranges(s.first[at], s.lengths[at])]))
+        lengths, shard, symbols = (np.concatenate(x) for x in zip(*sent))
+        begins = np.cumsum(lengths) - lengths
+        hashes, own = (np.concatenate(x) for x in zip(*copies))
+        order = np.argsort(seen)
+        which = order[np.searchsorted(seen, hashes, sorter=order)]
+        low = np.full(len(seen), np.iinfo(np.int64).max)
+        np.minimum.at(low, which, own)
+        counts = np.bincount(which, minlength=len(seen))
+        rows = [(p, group[0].as_py(), seen[at], low[at], counts[at], lengths[at], symbols[tb.ranges(begins[at], lengths[at])]) for p, at in _cut(shard)]
         return _table(rows, _SEGMENTS)
 
     return run
 
 
-def _judge(passages: Passages, buckets: int):
+def _judge(passages: Passages):
     def run(table: pa.Table) -> pa.Table:
-        keys, tables = _joined(table, "keys", np.int64)
-        ids, _ = _joined(table, "ids", np.int64)
-        doc, counts = _joined(table, "docs", np.int32)
-        doc = doc + np.repeat(np.cumsum(tables) - tables, counts)
-        starts, _ = _joined(table, "starts", np.int32)
-        lengths, _ = _joined(table, "lengths", np.int32)
+        hashes, sizes = _joined(table, "hashes", np.uint64)
+        ids, counts, lengths = (_joined(table, name, np.int64)[0] for name in ("ids", "counts", "lengths"))
         symbols, _ = _joined(table, "symbols", passages.kind)
-        segment, first, end = passages.judge(Shard(ids[doc], lengths.astype(np.int64), symbols), passages.width)
-        key = keys[doc[segment]]
-        first, end = starts[segment] + first, starts[segment] + end + passages.width - 1
-        return _table([(part, key[at], first[at].astype(np.int32), end[at].astype(np.int32)) for part, at in _cut(key % buckets)], _SPANS)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        low, total = np.full(len(distinct), np.iinfo(np.int64).max), np.zeros(len(distinct), np.int64)
+        np.minimum.at(low, which, ids)
+        np.add.at(total, which, counts)
+        symbols = symbols[tb.ranges((np.cumsum(lengths) - lengths)[first], lengths[first])]
+        content, start, end, keeper = passages.judge(Contents(symbols, lengths[first], low, total), passages.width)
+        runs = np.bincount(content, minlength=len(distinct))
+        begins = np.cumsum(runs) - runs
+        rows = []
+        for bucket, own in zip(table["bucket"].to_pylist(), np.split(which, np.cumsum(sizes)[:-1])):
+            at = tb.ranges(begins[own], runs[own])
+            if len(at):
+                rows.append((bucket, distinct[content[at]], start[at], end[at] + passages.width - 1, keeper[at]))
+        return _table(rows, _SPANS)
 
     return run
 
 
-def _apply(passages: Passages, schema: pa.Schema):
+def _apply(passages: Passages):
     def run(docs: pa.Table, spans: pa.Table) -> pa.Table:
-        keys, starts, ends = (_joined(spans, n, k)[0] for n, k in (("keys", np.int64), ("starts", np.int32), ("ends", np.int32)))
-        order = np.argsort(keys, kind="stable")
-        keys, starts, ends = keys[order], starts[order], ends[order]
-        out = []
-        own = docs["_key"].to_numpy()
-        for i, j, data, offsets in tb.slices(docs["_text"], _SLICE):
-            a, b = np.searchsorted(keys, own[i:j], "left"), np.searchsorted(keys, own[i:j], "right")
-            at = tb.ranges(a, b - a)
-            kept, total, removed, runs = passages.remove(data, offsets, np.repeat(np.arange(j - i), b - a), starts[at], ends[at])
-            rest = docs.slice(i, j - i).drop_columns(["_key", "_id", "_text", "_bucket"])
-            for name, column in (("_kept", pa.array(kept, pa.binary())), ("_symbols", pa.array(total)), ("_removed", pa.array(removed)), ("_spans", pa.array(runs))):
-                rest = rest.append_column(name, column)
-            out.append(rest)
-        return pa.concat_tables(out) if out else schema.empty_table()
+        hashes = _joined(spans, "hashes", np.uint64)[0]
+        starts, ends, keepers = (_joined(spans, name, np.int64)[0] for name in ("starts", "ends", "keepers"))
+        order = np.argsort(hashes, kind="stable")
+        hashes, starts, ends, keepers = hashes[order], starts[order], ends[order], keepers[order]
+        ids, kept, counts = docs["id"].to_numpy(), [], []
+        for i, _, data, offsets in tb.slices(docs["body"], _SLICE):
+            text = first = last = np.empty(0, np.int64)
+            if len(hashes):
+                _, values, places = passages.symbols(data, offsets)
+                s = passages.segments(values, places)
+                a = np.searchsorted(hashes, s.hashes, "left")
+                runs = np.searchsorted(hashes, s.hashes, "right") - a
+                at, text, begin = tb.ranges(a, runs), np.repeat(s.text, runs), np.repeat(s.first - places[s.text], runs)
+                gone = np.full(len(at), True) if passages.within else keepers[at] < ids[i + text]
+                text, first, last = text[gone], (begin + starts[at])[gone], (begin + ends[at])[gone]
+            texts, *numbers = passages.remove(data, offsets, text, first, last)
+            kept.append(pa.array(texts, pa.binary()))
+            counts.append(np.stack(numbers))
+        numbers = np.concatenate(counts, axis=1) if counts else np.empty((3, 0), np.int64)
+        columns = [pa.chunked_array(kept, pa.binary()), *map(pa.array, numbers)]
+        tb.release()
+        return pa.table([docs["row"], *columns], ["row", *RESULTS])
 
     return run
 
@@ -253,21 +271,24 @@ def covered(offsets: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.
 def remove_repeated(docs: DataFrame, passages: Passages, text: str = "text", key: str = "doc_id") -> DataFrame:
     """All columns of ``docs`` but ``text``, and ``_kept`` (binary), ``_symbols``, ``_removed``, ``_spans`` (maximal removed runs).
 
-    A null text is empty.  Rows equal in key and text are judged alike; a null key orders last.
+    These four take the place of columns of ``docs`` with the same names.  A null text is
+    empty.  Rows equal in key and text are judged alike; a null key orders last.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = lambda of: 1 << max(0, math.ceil(math.log2(max(1, size / of))))
     ranges, buckets, shards = parts(48 << 20), parts(24 << 20), parts(passages.shard_bytes)
-    whole = F.coalesce(F.col(text), F.lit(""))
-    row = F.xxhash64(F.col(key), whole)
-    kept = [c for c in docs.columns if c != text]
+    body = F.coalesce(F.col(text), F.lit(""))
+    row = F.struct(*[c for c in docs.columns if c != text and c not in RESULTS])
     texts = docs.select(
-        *kept, row.alias("_key"), F.coalesce(F.col(key), F.lit(2**63 - 1)).cast("long").alias("_id"), whole.alias("_text"), F.pmod(row, F.lit(buckets)).cast("int").alias("_bucket")
+        row.alias("row"),
+        F.coalesce(F.col(key), F.lit(2**63 - 1)).cast("long").alias("id"),
+        body.alias("body"),
+        F.pmod(F.xxhash64(F.col(key), body), F.lit(buckets)).cast("int").alias("bucket"),
     )
-    bucketed = texts.groupBy("_bucket")
-    marks = docs.select(row.alias("key"), whole.alias("text")).mapInArrow(_send_marks(passages, ranges), _MARKS)
-    again = marks.groupBy("part").applyInArrow(_repeated_marks(passages, buckets), _MARKS)
-    segments = bucketed.cogroup(again.groupBy("part")).applyInArrow(_send_segments(passages, ranges, shards), _SEGMENTS)
-    spans = segments.groupBy("part").applyInArrow(_judge(passages, buckets), _SPANS)
-    result = docs.select(*kept, *[F.lit(None).cast(t).alias(n) for n, t in (("_kept", "binary"), ("_symbols", "long"), ("_removed", "long"), ("_spans", "long"))])
-    return bucketed.cogroup(spans.groupBy("part")).applyInArrow(_apply(passages, result.limit(0).toArrow().schema), result.schema)
+    bucketed = texts.groupBy("bucket")
+    marks = bucketed.applyInArrow(_send_marks(passages, ranges), _MARKS)
+    repeated = marks.groupBy("part").applyInArrow(_repeated_marks, _REPEATED)
+    segments = bucketed.cogroup(repeated.groupBy("part")).applyInArrow(_send_segments(passages, ranges, shards), _SEGMENTS)
+    spans = segments.groupBy("part").applyInArrow(_judge(passages), _SPANS)
+    schema = texts.select("row", *[F.lit(None).cast(kind).alias(name) for name, kind in RESULTS.items()]).schema
+    return bucketed.cogroup(spans.groupBy("part")).applyInArrow(_apply(passages), schema).select("row.*", *RESULTS)

@@ -1,10 +1,10 @@
 """Removing byte strings that an earlier document already has, with suffix arrays.
 
-Each shard of candidate passages gets a suffix array of its distinct contents.  It is
-sorted by refinement: suffixes are ordered by their first eight bytes, and only groups
-that are still tied are ordered by what follows.  Suffixes that stay tied to the full
-length have a common prefix of at least that length, so each such group is one repeated
-string, and the smallest document in it keeps it.
+The passages of a shard are cut into blocks.  Each block gets a suffix array, sorted by
+doubling: suffixes are ordered by their first eight bytes, and those still tied by the
+ranks of what follows, twice as far each time.  Common prefixes of neighbours, found by one scan in text
+order, tell which windows are equal.  The blocks are merged by binary search, and the
+smallest document that has a string keeps it.
 """
 
 from __future__ import annotations
@@ -15,68 +15,130 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.llm import textbytes as tb
-from switchyard.llm.passages import Passages, Shard, covered, remove_repeated
+from switchyard.llm.passages import Contents, Passages, covered, remove_repeated
 from switchyard.llm.tables import read
 
 WIDTH = 50
 GRAM = 16
+# Bytes of one suffix array.
+BLOCK = 1 << 20
+# Bytes that one lane of the scan for common prefixes covers; the lanes advance together.
+_LANE = 256
 
 
-def tied_suffixes(text: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix array of the given starts up to ``depth`` bytes: the sorted starts, and for each the group it is tied in."""
+def _eights(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, zeros after the end; a view that takes no memory of its own."""
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    eight = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        eight = (eight << np.uint64(8)) | padded[i : i + len(text)]
-    group = np.zeros(len(starts), np.int64)
-    order = np.argsort(eight[starts], kind="stable")
-    starts = starts[order]
-    keys = eight[starts]
-    group = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]])) if len(starts) else group
-    for done in range(8, depth, 8):
-        tied = np.flatnonzero(np.bincount(group)[group] > 1) if len(group) else group
-        if not len(tied):
-            break
-        keys = eight[starts[tied] + done]
-        if depth - done < 8:
-            keys = keys >> np.uint64(8 * (8 - depth + done))
-        order = np.lexsort((keys, group[tied]))
-        starts[tied], keys = starts[tied][order], keys[order]
-        new = np.zeros(len(group), bool)
-        new[1:] = group[1:] != group[:-1]
-        new[tied[1:]] |= (keys[1:] != keys[:-1]) & (group[tied[1:]] == group[tied[:-1]])
-        group = np.cumsum(new)
-    return starts, group
-
-
-def _judge(shard: Shard, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    first, which = shard.distinct()
-    lengths, ends = shard.lengths[first], np.cumsum(shard.lengths)[first]
-    text = shard.symbols[tb.ranges(ends - lengths, lengths)]
-    earliest = np.full(len(first), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, which, shard.ids)
-    begins, windows = np.cumsum(lengths) - lengths, lengths - width + 1
-    starts = tb.ranges(begins, windows)
-    owner = np.repeat(np.arange(len(first)), windows)
-    position = np.zeros(len(text), np.int64)
-    position[starts] = np.arange(len(starts))
-    ordered, group = tied_suffixes(text, starts, width)
-    at = position[ordered]
-    low = np.minimum.reduceat(earliest[owner[at]], np.flatnonzero(np.diff(group, prepend=-1))) if len(group) else earliest[:0]
-    keeper = np.empty(len(starts), np.int64)  # for each window, the smallest document that has it
-    keeper[at] = low[group]
-    # Runs of windows with one keeper, within each distinct content.
+    return np.ndarray(len(text), ">u8", padded, strides=(1,))
+
+
+def suffix_array(text: np.ndarray) -> np.ndarray:
+    """The starts of all suffixes in order, by Larsson and Sadakane's refinement of the groups still tied."""
+    n = len(text)
+    keys = _eights(text).astype(np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    heads = np.concatenate([[True], keys[1:] != keys[:-1]])[:n]
+    rank = np.empty(n, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(heads, np.arange(n), 0))
+    depth = 8
+    tied = np.flatnonzero(~(heads & np.append(heads[1:], True)[:n]))
+    while len(tied):
+        starts = order[tied]
+        after = starts + depth
+        # A suffix that ends before comes first, the shortest of all before the others.
+        then = np.where(after < n, rank[np.minimum(after, n - 1)], n - 1 - after) + depth + 1
+        keys = rank[starts] * (n + depth + 2) + then
+        by = np.argsort(keys)
+        keys, starts = keys[by], starts[by]
+        order[tied] = starts
+        heads = np.concatenate([[True], keys[1:] != keys[:-1]])
+        rank[starts] = np.maximum.accumulate(np.where(heads, tied, 0))
+        tied = tied[~(heads & np.append(heads[1:], True))]
+        depth *= 2
+    return order
+
+
+def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """Bytes that each suffix shares with the one before it in ``order``, counted up to ``most``, by Kasai's scan.
+
+    Going on by one place loses at most one shared byte, so a lane never starts to compare anew.
+    """
+    n = len(text)
+    before, shared = np.full(n, n), np.zeros(n, np.int64)
+    before[order[1:]] = order[:-1]
+    at = np.arange(0, n, _LANE)
+    end, length = np.minimum(at + _LANE, n), np.zeros(len(at), np.int64)
+    while len(at):
+        far = np.maximum(at, before[at]) + length
+        near = np.minimum(at, before[at]) + length
+        more = (length < most) & (far < n)
+        more &= text[np.minimum(far, n - 1)] == text[np.minimum(near, n - 1)]
+        shared[at[~more]] = length[~more]
+        length = np.where(more, length + 1, np.maximum(length - 1, 0))
+        at = at + ~more
+        live = at < end
+        if not live.all():
+            at, end, length = at[live], end[live], length[live]
+    return shared[order]
+
+
+def _search(eights: np.ndarray, known: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows at ``starts`` belong among the sorted windows at ``known``, and whether they are there."""
+    low, high, found = np.zeros(len(starts), np.int64), np.full(len(starts), len(known)), np.zeros(len(starts), bool)
+    left = np.flatnonzero(low < high)
+    while len(left):
+        middle = (low[left] + high[left]) // 2
+        theirs, own = known[middle], starts[left]
+        sign = np.zeros(len(left), np.int8)
+        for done in range(0, width, 8):
+            even = np.flatnonzero(sign == 0)
+            spare = np.uint64(8 * max(0, 8 - width + done))
+            a, b = eights[theirs[even] + done].astype(np.uint64) >> spare, eights[own[even] + done].astype(np.uint64) >> spare
+            sign[even] = (a > b).astype(np.int8) - (a < b)
+        low[left[sign < 0]] = middle[sign < 0] + 1
+        high[left[sign >= 0]] = middle[sign >= 0]
+        found[left[sign == 0]] = True
+        left = left[low[left] < high[left]]
+    return low, found
+
+
+def _judge(contents: Contents, width: int) -> tuple[np.ndarray, ...]:
+    text, lengths = contents.symbols, contents.lengths
+    begins, ends = np.cumsum(lengths) - lengths, np.cumsum(lengths)
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    window = np.arange(len(text)) <= np.repeat(ends, lengths) - width
+    eights, group = _eights(text), np.full(len(text), -1)
+    known, names, low = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    i = 0
+    while i < len(lengths):
+        j = max(i + 1, int(np.searchsorted(ends, begins[i] + BLOCK, "right")))
+        block = text[begins[i] : ends[j - 1]]
+        order = suffix_array(block)
+        same = np.cumsum(common_prefixes(block, order, width) < width)
+        order = order + begins[i]
+        order, same = order[window[order]], same[window[order]]
+        heads = np.flatnonzero(np.diff(same, prepend=-1))
+        first = order[heads]
+        place, found = _search(eights, known, first, width)
+        name = np.empty(len(first), np.int64)
+        name[found] = names[place[found]]
+        name[~found] = len(low) + np.arange(int((~found).sum()))
+        known, names = np.insert(known, place[~found], first[~found]), np.insert(names, place[~found], name[~found])
+        low = np.concatenate([low, np.full(int((~found).sum()), np.iinfo(np.int64).max)])
+        group[order] = np.repeat(name, np.diff(heads, append=len(order)))
+        np.minimum.at(low, group[order], contents.ids[owner[order]])
+        i = j
+    # Runs of windows that one document keeps, within each content.
+    starts = np.flatnonzero(window)
+    keeper, owner = low[group[starts]], owner[starts]
     change = np.ones(len(starts) + 1, bool)
     change[1:-1] = (keeper[1:] != keeper[:-1]) | (owner[1:] != owner[:-1])
     heads = np.flatnonzero(change)
-    run_owner = owner[heads[:-1]]
-    runs = np.bincount(run_owner, minlength=len(first))
-    window = np.cumsum(windows) - windows
-    take = tb.ranges((np.cumsum(runs) - runs)[which], runs[which])
-    segment = np.repeat(np.arange(len(which)), runs[which])
-    gone = keeper[heads[take]] < shard.ids[segment]
-    segment, take = segment[gone], take[gone]
-    return segment, heads[take] - window[run_owner[take]], heads[take + 1] - window[run_owner[take]]
+    run = heads[:-1]
+    content = owner[run]
+    first = starts[run] - begins[content]
+    return content, first, first + np.diff(heads), keeper[run]
 
 
 def _symbols(data: np.ndarray, offsets: np.ndarray):
@@ -103,16 +165,16 @@ def remove_earlier_strings(docs: DataFrame, width: int = WIDTH, text: str = "tex
 
 def without_earlier_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``docs`` with shortened texts.  Characters of which only some bytes were removed go too; null texts become empty."""
-    kept = remove_earlier_strings(docs, width)
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    kept = remove_earlier_strings(docs.select("doc_id", "text", others.alias("others")), width).select("others", "_kept")
 
     def run(batches):
         for batch in batches:
-            at = batch.schema.get_field_index("_kept")
-            texts = [t.decode("utf-8", "ignore") for t in batch.column(at).to_pylist()]
-            yield batch.set_column(at, pa.field("_kept", pa.string()), pa.array(texts, pa.string()))
+            texts = [t.decode("utf-8", "ignore") for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["others", "text"])
 
-    schema = kept.withColumn("_kept", F.lit("")).schema
-    columns = [F.col("_kept").alias("text") if c == "text" else F.length("_kept").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
+    schema = kept.select("others", F.lit("").alias("text")).schema
+    columns = [F.col("text") if c == "text" else F.length("text").cast("long").alias(c) if c == "n_chars" else F.col("others")[c].alias(c) for c in docs.columns]
     return kept.mapInArrow(run, schema).select(*columns)
 
 

@@ -8,6 +8,7 @@ Words are runs of anything but space and the control characters 9 to 13.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,6 +64,14 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
+def release() -> None:
+    """Hand memory that is no longer used back, as a worker serves many groups and steps."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """At least ``n`` powers of an odd base modulo 2**64."""
     if len(_powers[base]) < n:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -11,6 +13,7 @@ import pytest
 
 from switchyard.llm import automata, neighbours, suffixes
 from switchyard.llm import textbytes as tb
+from switchyard.llm.passages import Contents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -86,3 +89,44 @@ def test_similar_hashes_make_no_copies(spark):
     (a, b), (c, d) = words_that_share_half_a_hash(tb.mix)[:2]
     table = spark.createDataFrame([(1, f"{few} {a} {c}"), (2, f"{few} {b} {d}")], "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in neighbours.similar_groups(table, size=1).collect()} == {1: 1, 2: 2}
+
+
+@pytest.mark.parametrize("letters", [b"a", b"ab", b"\0a", b"\0\xff", bytes(range(256))])
+@pytest.mark.parametrize("n", [0, 1, 8, 9, 300])
+def test_suffix_arrays_equal_sorting(letters, n):
+    text = bytes(random.Random(n).choices(letters, k=n))
+    order = sorted(range(n), key=lambda i: text[i:])
+    array = np.frombuffer(text, np.uint8)
+    assert suffixes.suffix_array(array).tolist() == order
+    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
+    if n:
+        assert suffixes.common_prefixes(array, np.array(order), 50).tolist() == [0, *(min(50, k) for k in shared)]
+
+
+def test_merged_blocks_equal_one_suffix_array(monkeypatch):
+    """Cut into many small blocks, the same document keeps each string."""
+    pick = random.Random(3)
+    parts = [bytes(pick.choices(b"abc", k=20)) for _ in range(12)]
+    contents = [b"".join(pick.choices(parts, k=pick.randint(2, 9))) for _ in range(80)]
+    ids = np.array([pick.randint(0, 30) for _ in contents])
+    shard = Contents(np.frombuffer(b"".join(contents), np.uint8), np.array([len(c) for c in contents]), ids, np.ones(len(ids), np.int64))
+    whole = [x.tolist() for x in suffixes._judge(shard, 35)]
+    monkeypatch.setattr(suffixes, "BLOCK", 200)
+    assert [x.tolist() for x in suffixes._judge(shard, 35)] == whole
+    least: dict[bytes, int] = {}
+    windows = [(c, i, text[i : i + 35]) for c, text in enumerate(contents) for i in range(len(text) - 34)]
+    for c, _, window in windows:
+        least[window] = min(least.get(window, 99), int(ids[c]))
+    found = {(c, i): keeper for c, a, b, keeper in zip(*whole) for i in range(a, b)}
+    assert found == {(c, i): least[window] for c, i, window in windows}
+
+
+def test_columns_named_like_the_results(spark):
+    """A table may have any other columns; those named like a result give way to it."""
+    names = ["_key", "_id", "_text", "_bucket", "row", "id", "body", "bucket", "_kept"]
+    docs = spark.createDataFrame([(1, "x" * 60, *names), (2, "x" * 60, *names)], ["doc_id", "text", *names])
+    rows = {r.doc_id: r.asDict() for r in suffixes.remove_earlier_strings(docs).collect()}
+    assert all(rows[i][name] == name for i in rows for name in names[:-1])
+    assert (bytes(rows[1]["_kept"]), bytes(rows[2]["_kept"])) == (b"x" * 60, b"")
+    short = {r.doc_id: r for r in suffixes.without_earlier_strings(docs).collect()}
+    assert (short[2].text, short[2]["_kept"], short[1].text) == ("", "_kept", "x" * 60)
