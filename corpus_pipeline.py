@@ -22,9 +22,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
+    """Of each group of near-duplicates, keep the document with the smallest id, and repeated rows of it once."""
     others = neighbours.similar_groups(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -33,6 +36,7 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, path: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """Put the kind of personal data, such as an e-mail address, where the data stood."""
     return personal.mask_texts(docs)
 
 
