@@ -111,7 +111,12 @@ def clamped_days(start, end) -> Column:
     ).cast("bigint")
 
 
-def case_list(case_id) -> Column:
-    """Aggregate: case ids ascending, comma-joined, repeats kept, nulls skipped."""
-    ids = F.sort_array(F.collect_list(_c(case_id)))
+def case_list(case_id, weight=None) -> Column:
+    """Aggregate: case ids ascending, comma-joined, repeats kept (``weight`` times each), nulls skipped."""
+    ids = F.collect_list(_c(case_id))
+    if weight is not None:
+        # Rows that count once, nearly all, are kept as plain ids.
+        more = F.when((_c(weight) > 1) & _c(case_id).isNotNull(), F.array_repeat(_c(case_id), (_c(weight) - 1).cast("int")))
+        ids = F.concat(ids, F.flatten(F.collect_list(more)))
+    ids = F.sort_array(ids)
     return F.when(F.size(ids) > 0, F.array_join(ids, ","))

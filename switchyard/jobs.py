@@ -267,6 +267,11 @@ def flow_balance(spark: SparkSession, path: str, first: str = FIRST_MONTH, last:
     return A.flow_balance(_tables(spark, path), first, last)
 
 
+def active_customer_balance(spark: SparkSession, path: str, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
+    """Active customers at the start and end of each month against activations and dropouts, per cell."""
+    return A.active_customer_balance(_tables(spark, path), first, last)
+
+
 def monthly_cell_series(
     spark: SparkSession, path: str, first: str = FIRST_MONTH, last: str = LAST_MONTH
 ) -> DataFrame:

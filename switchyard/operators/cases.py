@@ -12,6 +12,7 @@ data and are joined by shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,13 +132,18 @@ def contract_profiles(tables: SwitchingTables, terms: str = "first") -> DataFram
 CASE_FIELDS = ["case_id", "created_at", "process_id", "supply_point_id", "contract_id", "closed_at", "priority"]
 
 
-def with_case_fields(cases: DataFrame, tables: SwitchingTables, terms: str = "first") -> DataFrame:
-    """``cases`` (any rows that have the columns ``CASE_FIELDS``) with process, province and contract terms."""
+def with_case_fields(cases: DataFrame, tables: SwitchingTables, *terms: str) -> DataFrame:
+    """``cases`` (any rows that have the columns ``CASE_FIELDS``) with process, province and contract terms.
+
+    With both ``first`` and ``last`` terms, the column ``terms`` of each row tells which it gets.
+    """
+    profiles = [contract_profiles(tables, which).withColumn("terms", F.lit(which)) for which in terms]
+    profiles = reduce(DataFrame.unionByName, profiles) if len(terms) > 1 else profiles[0].drop("terms")
     processes = tables.processes.select("process_id", F.col("name").alias("case_process"))
     return (
         cases.join(processes, "process_id", "left")
         .join(supply_point_provinces(tables), "supply_point_id", "left")
-        .join(contract_profiles(tables, terms), "contract_id", "left")
+        .join(profiles, ["contract_id", "terms"] if len(terms) > 1 else "contract_id", "left")
         .withColumn("point_type", point_type("power_kw"))
         .withColumn("deadline", answer_deadline("created_at", "tariff_kind"))
     )
@@ -183,7 +189,7 @@ def single_step_cases(tables: SwitchingTables, as_of: _dt.datetime | None = None
         .agg(F.count("*").alias("n_headers"), F.min("header_id").alias("header_id"))
         .filter(F.col("n_headers") == 1)
     )
-    cases = tables.cases().select("case_id")
+    cases = tables.raw("switch_cases").select("case_id")
     return counted.join(cases, "case_id", "left_semi").select("case_id", "header_id")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions import periods as P
 from switchyard.plans.casework import case_lifecycle_timeline
-from switchyard.plans.summaries import CELL, placed_rows, summary, summary_rows
+from switchyard.plans.summaries import CELL, placed_rows, summary, summary_rows, weighted_rows
 from switchyard.sources.tables import SwitchingTables
 
 # Reference SQL of the supply point switch histories.
@@ -29,13 +29,11 @@ GROUP BY sp.supply_point_id, sp.cups
 
 
 def _tagged(tables: SwitchingTables, kinds, first: str, last: str) -> DataFrame:
-    return placed_rows(tables, kinds, first, last).select(
-        "month", F.col("summary").alias("term"), *CELL, "bucket", "reason"
-    )
+    return weighted_rows(tables, kinds, first, last).select("month", F.col("summary").alias("term"), *CELL, "weight")
 
 
 def _terms(rows: DataFrame, terms) -> list:
-    return [F.count_if(F.col("term") == t).cast("bigint").alias(t) for t in terms]
+    return [F.sum(F.when(F.col("term") == t, F.col("weight")).otherwise(0)).cast("bigint").alias(t) for t in terms]
 
 
 def flow_balance(tables: SwitchingTables, first: str, last: str) -> DataFrame:
@@ -55,10 +53,10 @@ def flow_balance(tables: SwitchingTables, first: str, last: str) -> DataFrame:
         P.month_label(lo - 1),
         last,
     )
-    opening = rows.filter(F.col("term").isin("unanswered", "unactivated")).select(
-        (F.col("month") + 1).alias("month"), F.concat(F.col("term"), F.lit("_prev")).alias("term"), *CELL, "bucket", "reason"
-    )
-    rows = rows.unionByName(opening)
+    backlog = F.col("term").isin("unanswered", "unactivated")
+    rows = rows.withColumn("later", F.explode(F.when(backlog, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    term = F.when(F.col("later") == 1, F.concat("term", F.lit("_prev"))).otherwise(F.col("term"))
+    rows = rows.withColumn("term", term).withColumn("month", F.col("month") + F.col("later"))
     terms = ["sent", "accepted", "rejected", "activated", "cancelled", "unanswered", "unactivated",
              "unanswered_prev", "unactivated_prev"]
     cells = rows.filter(F.col("month").between(lo, hi)).groupBy("month", *CELL).agg(*_terms(rows, terms))
@@ -73,6 +71,39 @@ def flow_balance(tables: SwitchingTables, first: str, last: str) -> DataFrame:
     )
 
 
+def active_customer_balance(tables: SwitchingTables, first: str, last: str) -> DataFrame:
+    """Whether active customers plus activations equal dropouts plus the customers still active, per month and cell.
+
+    An activation lasts until the next dropout of its contract, or of its case if it has no
+    contract.  Each changes the number of active customers of the activation's cell once up and once
+    down, so a running sum over the months with changes gives that number at every month end.
+    """
+    lo, hi = P.month_number(first), P.month_number(last)
+    rows = weighted_rows(tables, ["activated", "dropout"], "1000-01", last).select("summary", "month", "t", "contract_id", "case_id", "detail_id", *CELL)
+    key = lambda name: F.when(F.col(name).isNotNull(), F.struct(F.lit(name).alias("of"), F.col(name).alias("id")))
+    contract, case, alone = (key(name) for name in ("contract_id", "case_id", "detail_id"))
+    activation = F.col("summary") == "activated"
+    keys = F.when(activation, F.array(F.coalesce(contract, case, alone))).otherwise(F.array_compact(F.array(alone, contract, case)))
+    rows = rows.select("summary", "month", "t", *CELL, F.posexplode(keys).alias("place", "key"))
+    onward = Window.partitionBy("key").orderBy("t").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    end = P.month_index(F.min(F.when(~activation, F.col("t"))).over(onward))
+    rows = rows.withColumn("end", end).where(activation | (F.col("place") == 0))
+    change = lambda month, active, activated, dropouts: F.struct(
+        F.greatest(month, F.lit(lo - 1)).alias("month"), *[F.lit(n).cast("bigint").alias(c) for n, c in ((active, "active"), (activated, "activated"), (dropouts, "dropouts"))]
+    )
+    ends = F.when(F.col("end") <= hi, change(F.col("end"), -1, 0, 0))
+    changes = F.when(activation, F.array_compact(F.array(change(F.col("month"), 1, 1, 0), ends))).otherwise(F.array(change(F.col("month"), 0, 0, 1)))
+    monthly = rows.select(*CELL, F.inline(changes)).groupBy(*CELL, "month").agg(*[F.sum(c).alias(c) for c in ("active", "activated", "dropouts")])
+    cell = Window.partitionBy(*CELL).orderBy("month")
+    monthly = monthly.withColumns({"closing": F.sum("active").over(cell), "next": F.coalesce(F.lead("month").over(cell), F.lit(hi + 1))})
+    # Months without changes have the numbers of the last one that has some.
+    monthly = monthly.withColumn("changed", F.col("month")).withColumn("month", F.explode(F.sequence("month", F.col("next") - 1))).where(F.col("month") >= lo)
+    own = lambda name: F.when(F.col("month") == F.col("changed"), F.col(name)).otherwise(0).alias(name)
+    numbers = monthly.select(*CELL, P.label_of("month").alias("month"), "closing", *[own(c) for c in ("active", "activated", "dropouts")])
+    numbers = numbers.withColumn("opening", F.col("closing") - F.col("active")).where("opening != 0 OR activated != 0 OR dropouts != 0 OR closing != 0")
+    return numbers.select(*CELL, "month", "opening", "activated", "dropouts", "closing", F.expr("opening + activated - dropouts - closing").alias("residual"))
+
+
 def monthly_cell_series(tables: SwitchingTables, first: str, last: str) -> DataFrame:
     """Sent, accepted, rejected, activated, cancelled and dropout counts per month and cell."""
     kinds = ["sent", "accepted", "rejected", "activated", "cancelled", "dropout"]

@@ -10,13 +10,12 @@ and its XML file are in place, so a stopped run is simply started again.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions import periods as P
+from switchyard.functions.scalars import case_list
 from switchyard.plans.report import (
     cells_from_rows,
     report_cells_range,
@@ -25,7 +24,7 @@ from switchyard.plans.report import (
     summary_name,
     write_reports_from_rows,
 )
-from switchyard.plans.summaries import CELL, SUMMARIES, output_columns, summary
+from switchyard.plans.summaries import CELL, SUMMARIES, output_columns, summarize, weighted_rows
 from switchyard.sources import files
 from switchyard.sources.tables import SwitchingTables
 
@@ -36,11 +35,9 @@ EXPORT_COLUMNS = CELL + ["summary", "n", "case_list"]
 
 def monthly_summary_export(tables: SwitchingTables, month: str) -> DataFrame:
     """Rows of all eight summaries of ``month``, tagged with the summary name."""
-    parts = [
-        summary(tables, kind, month).select(*CELL, F.lit(summary_name(kind)).alias("summary"), "n", "case_list")
-        for kind in SUMMARIES
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    rows = weighted_rows(tables, SUMMARIES, month)
+    cells = rows.groupBy("summary", *CELL).agg(F.sum("weight").alias("n"), case_list("case_id", "weight").alias("case_list"))
+    return cells.select(*CELL, F.concat("summary", F.lit("_requests")).alias("summary"), "n", "case_list")
 
 
 def export_order(kind: str):
@@ -50,12 +47,16 @@ def export_order(kind: str):
 
 def write_summary_exports(tables: SwitchingTables, month: str, out_dir: str) -> dict[str, str]:
     """Write each summary of ``month`` as ``<summary>-<yyyy-mm>.tsv`` with a header line."""
+    rows = weighted_rows(tables, SUMMARIES, month).persist(StorageLevel.MEMORY_AND_DISK)
     written = {}
-    for kind in SUMMARIES:
-        df = summary(tables, kind, month).select(*output_columns(kind))
-        target = f"{out_dir.rstrip('/')}/{summary_name(kind)}-{month}.tsv"
-        files.write_single_tsv(df, target, files.scratch_beside(out_dir), export_order(kind))
-        written[kind] = target
+    try:
+        for kind in SUMMARIES:
+            df = summarize(rows.filter(F.col("summary") == kind), kind).select(*output_columns(kind))
+            target = f"{out_dir.rstrip('/')}/{summary_name(kind)}-{month}.tsv"
+            files.write_single_tsv(df, target, files.scratch_beside(out_dir), export_order(kind))
+            written[kind] = target
+    finally:
+        rows.unpersist()
     return written
 
 

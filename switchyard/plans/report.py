@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from switchyard.functions import periods as P
 from switchyard.functions.codes import province_code, reason_code, tariff_code
 from switchyard.functions.scalars import case_list
-from switchyard.plans.summaries import CELL, SUMMARIES, placed_rows
+from switchyard.plans.summaries import CELL, SUMMARIES, weighted_rows
 from switchyard.sources import files
 from switchyard.sources.tables import SwitchingTables
 
@@ -61,9 +61,9 @@ def summary_name(kind: str) -> str:
 
 
 def report_rows(tables: SwitchingTables, first: str, last: str | None = None) -> DataFrame:
-    """Counted rows of all eight summaries, tagged, with the report key fields."""
-    rows = placed_rows(tables, SUMMARIES, first, last).select(
-        "month", "summary", *CELL, "case_id", "bucket", "days", "reason"
+    """Weighted rows of all eight summaries, tagged, with the report key fields."""
+    rows = weighted_rows(tables, SUMMARIES, first, last).select(
+        "month", "summary", *CELL, "case_id", "bucket", "days", "reason", "weight"
     )
     return rows.withColumn("province", province_code("province_code")).withColumn(
         "tariff_code", tariff_code("tariff_name")
@@ -76,7 +76,7 @@ def _complete() -> Column:
 
 def cells_from_rows(rows: DataFrame) -> DataFrame:
     counts = [
-        F.count_if(F.col("summary") == kind).alias(col) for kind, col in COUNT_COLUMNS.items()
+        F.sum(F.when(F.col("summary") == kind, F.col("weight")).otherwise(0)).alias(col) for kind, col in COUNT_COLUMNS.items()
     ]
     return (
         rows.filter(_complete())
@@ -119,7 +119,7 @@ def incomplete_from_rows(rows: DataFrame) -> DataFrame:
     )
     return (
         tagged.groupBy("month", "summary", *CELL, "problem")
-        .agg(F.count("*").alias("n"), case_list("case_id").alias("case_list"))
+        .agg(F.sum("weight").alias("n"), case_list("case_id", "weight").alias("case_list"))
         .select(P.label_of("month").alias("month"), *CELL, "summary", "problem", "n", "case_list")
     )
 
@@ -129,15 +129,16 @@ def incomplete_cells(tables: SwitchingTables, month: str) -> DataFrame:
     return incomplete_from_rows(report_rows(tables, month)).drop("month")
 
 
-def details_from_rows(rows: DataFrame) -> DataFrame:
+def _described_lines(rows: DataFrame) -> DataFrame:
+    """Counts per report cell, summary, delay and reason; those that the report details have a ``list``."""
     list_of = F.create_map(*[F.lit(x) for kv in DETAIL_LISTS.items() for x in kv])
     delay_of = F.create_map(*[F.lit(x) for kv in DELAY_CODES.items() for x in kv])
     lines = (
-        rows.filter(_complete() & F.col("summary").isin(*DETAIL_LISTS))
-        .withColumn("list", F.element_at(list_of, F.col("summary")))
+        rows.filter(_complete())
         .withColumn("line_reason", F.when(F.col("summary") == "rejected", reason_code("reason")))
-        .groupBy("month", *REPORT_KEY, "list", "bucket", "line_reason")
-        .agg(F.count("*").alias("count"), F.sum(F.coalesce("days", F.lit(0))).alias("days"))
+        .groupBy("month", *REPORT_KEY, "summary", "bucket", "line_reason")
+        .agg(F.sum("weight").alias("count"), F.sum(F.coalesce("days", F.lit(0)) * F.col("weight")).alias("days"))
+        .withColumn("list", F.element_at(list_of, F.col("summary")))
     )
     timed = F.col("list").isin("accepted", "rejected", "activated")
     mean = F.bround(
@@ -146,15 +147,20 @@ def details_from_rows(rows: DataFrame) -> DataFrame:
     return lines.select(
         P.label_of("month").alias("month"),
         *REPORT_KEY,
+        "summary",
         "list",
         F.element_at(delay_of, F.col("bucket")).alias("delay_code"),
         F.col("line_reason").alias("reason"),
-        F.col("count").cast("bigint").alias("count"),
+        "count",
         F.when(timed, mean).alias("mean_days"),
         F.when(F.col("list").isin("activation-pending", "activated"), F.lit(0).cast("bigint")).alias("issues"),
     )
 
 
+def details_from_rows(rows: DataFrame) -> DataFrame:
+    return _described_lines(rows).filter("list IS NOT NULL").drop("summary")
+
+
 def report_detail_lines(tables: SwitchingTables, month: str) -> DataFrame:
     """Delay detail lines per report cell of ``month``."""
     return details_from_rows(report_rows(tables, month)).drop("month")
@@ -201,20 +207,18 @@ def _detail_xml() -> Column:
     )
 
 
-def cell_fragments(cells: DataFrame, details: DataFrame, agent: str) -> DataFrame:
-    """One ``DatosSolicitudes`` XML fragment per cell (month, key, xml)."""
+def cell_fragments(rows: DataFrame, agent: str) -> DataFrame:
+    """One ``DatosSolicitudes`` XML fragment per cell (month, key, xml), with its counts and detail lines."""
     order = F.create_map(*[F.lit(x) for k, (_, i) in _LIST_ELEMENTS.items() for x in (k, i)])
-    lines = (
-        details.withColumn("list_order", F.element_at(order, F.col("list")))
-        .withColumn("xml", _detail_xml())
+    line = F.struct(F.element_at(order, F.col("list")).alias("order"), F.coalesce("reason", F.lit("")).alias("reason"), "delay_code", _detail_xml().alias("xml"))
+    counts = [F.sum(F.when(F.col("summary") == kind, F.col("count")).otherwise(0)).alias(name) for kind, name in COUNT_COLUMNS.items()]
+    cells = (
+        _described_lines(rows)
         .groupBy("month", *REPORT_KEY)
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct("list_order", F.coalesce("reason", F.lit("")), "delay_code", "xml"))
-            ).alias("lines")
-        )
-        .select("month", *REPORT_KEY, F.array_join(F.transform("lines", lambda x: x["xml"]), "").alias("details"))
+        .agg(*counts, F.sort_array(F.collect_list(F.when(F.col("list").isNotNull(), line))).alias("lines"))
+        .withColumns({"repositions": F.lit(0), "unpaid": F.lit(0)})
     )
+    details = F.array_join(F.transform("lines", lambda x: x["xml"]), "")
     head = F.concat(
         F.lit("    <DatosSolicitudes>\n"),
         _el("Provincia", F.col("province"), 3),
@@ -230,11 +234,7 @@ def cell_fragments(cells: DataFrame, details: DataFrame, agent: str) -> DataFram
         _el("ClientesSalientes", F.col("dropouts"), 3),
         _el("NumImpagados", F.col("unpaid"), 3),
     )
-    return cells.join(lines, ["month", *REPORT_KEY], "left").select(
-        "month",
-        *REPORT_KEY,
-        F.concat(head, F.coalesce("details", F.lit("")), F.lit("    </DatosSolicitudes>")).alias("xml"),
-    )
+    return cells.select("month", *REPORT_KEY, F.concat(head, details, F.lit("    </DatosSolicitudes>")).alias("xml"))
 
 
 def report_name(agent: str, month: str, sequence: int) -> str:
@@ -286,9 +286,7 @@ def write_reports(
 
 
 def write_reports_from_rows(spark, rows: DataFrame, months: list[str], agent: str, sequence: int, out_dir: str):
-    cells = cells_from_rows(rows)
-    details = details_from_rows(rows)
-    fragments = cell_fragments(cells, details, agent)
+    fragments = cell_fragments(rows, agent)
     lines = _document_lines(spark, fragments, months, agent)
     scratch = files.scratch_beside(out_dir)
     (
@@ -312,8 +310,7 @@ def write_report_xml(tables: SwitchingTables, month: str, agent: str, sequence:
 
 def report_document(tables: SwitchingTables, month: str, agent: str) -> DataFrame:
     """The report document of ``month`` as rows: its header at position 0, then one element per cell."""
-    rows = report_rows(tables, month)
-    fragments = cell_fragments(cells_from_rows(rows), details_from_rows(rows), agent)
+    fragments = cell_fragments(report_rows(tables, month), agent)
     # Cells are combinations of the fixed reference tables, so their number has a fixed bound.
     position = F.row_number().over(Window.orderBy(*REPORT_KEY)).cast("bigint")
     year, mon = P.parse_month(month)

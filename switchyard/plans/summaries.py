@@ -26,10 +26,11 @@ counts in; a month-end state is expanded over the month indices where it
 holds.  One month is simply a range of length one, so a range gives, month
 by month, exactly what single-month runs give.
 
-The work is one filtered scan of step details joined to their header (by
-``header_id``) and to the enriched case (by ``case_id``), then one
+However many summaries are asked for, the work is one filtered scan of step details
+joined to their header (by ``header_id``) and to the enriched case (by ``case_id``), then one
 aggregation per month and cell with map-side partial aggregation, which
-keeps heavily loaded cells cheap until the final merge.
+keeps heavily loaded cells cheap until the final merge.  Only requests waiting for
+activation need a second scan, of the steps that end the wait.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ from switchyard.functions.scalars import (
     clamped_days,
     elapsed_days,
 )
-from switchyard.operators.cases import CASE_FIELDS, manual_candidates, with_case_fields
-from switchyard.operators.reasons import NO_REASON, detail_reasons, listed_codes
+from switchyard.operators.cases import CASE_FIELDS, with_case_fields
+from switchyard.operators.reasons import NO_REASON, listed_codes
 from switchyard.operators.steps import (
     activation_step,
     cancellation_step,
@@ -86,7 +87,7 @@ BY_LAST_TERMS = ("dropout", "unpaid")
 UNPAID_MOTIVE = "04"
 CELL_KEY = ["distributor_id", "province_code", "tariff_name", "change_type", "point_type"]
 BUCKETS = ("ontime", "late", "verylate")
-EVENT_COLUMNS = ["month", "case_id", "detail_id", "process", "t", "reason", "manual"]
+EVENT_KINDS = (*SUMMARIES, "unpaid", "visit_rejected")
 
 
 class Span:
@@ -115,113 +116,127 @@ def ts_lit(value) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S}'")
 
 
-def _events(rows: DataFrame, month: Column, t: Column, reason: Column | None = None, manual=False) -> DataFrame:
-    return rows.select(
-        month.alias("month"),
-        "case_id",
-        "detail_id",
-        "process",
-        t.alias("t"),
-        (reason if reason is not None else F.lit(None).cast("string")).alias("reason"),
-        F.lit(manual).alias("manual"),
-    )
+# -- step rows and what they count in ----------------------------------------
 
+_FIELDS = ("header_id", "process", "step", "created_at", "accepted_on", "activated_on", "rejected")
+_EVENT = "struct<summary: string, month: int, t: timestamp_ntz, reason: string, manual: boolean, low: int, high: int>"
 
-def _closed_window(rows: DataFrame, span: Span, when: str, t: Column, reason=None, manual=False) -> DataFrame:
-    exploded = rows.withColumn("month", F.explode(P.closed_window_months(when)))
-    exploded = exploded.filter(span.in_range(F.col("month")))
-    return _events(exploded, F.col("month"), t, reason, manual)
 
+def _event(summary: str, month=None, t=None, reason=None, manual=False, low=None, high=None) -> Column:
+    values = (F.lit(summary), month, t, reason, F.lit(manual), low, high)
+    return F.struct(*[F.lit(None) if v is None else v for v in values]).cast(_EVENT)
 
-# -- dated events -----------------------------------------------------------
 
+def _dated(span: Span) -> dict[str, tuple]:
+    """For each summary of dated steps: its steps, the months that one counts in, and its time."""
+    first, last = F.lit(span.start.date()), F.lit(span.end.date())
+    answer, is_rejected = is_step(REQUEST_PROCESSES, "02"), F.col("rejected").eqNullSafe
+    within = lambda day: (F.col(day) >= first) & (F.col(day) < last)
+    on = lambda day: (F.array(P.month_index(day)), P.as_ts(day))
+    sent = (F.col("created_at") >= span.start_ts()) & (F.col("created_at") < span.end_ts())
+    window = F.col("accepted_on").between(first, last)
+    return {
+        "sent": (is_step(REQUEST_PROCESSES, "01") & sent, *on("created_at")),
+        "accepted": (answer & is_rejected(False) & window, P.closed_window_months("accepted_on"), P.as_ts("accepted_on")),
+        "rejected": (answer & is_rejected(True), P.closed_window_months("message_at"), F.col("message_at")),
+        "activated": (activation_step() & within("activated_on"), *on("activated_on")),
+        "cancelled": (cancellation_step() & is_rejected(False) & within("accepted_on"), *on("accepted_on")),
+        "dropout": (dropout_step() & within("activated_on"), *on("activated_on")),
+        "unpaid": (is_step(["B1"], "05") & (F.col("motive") == UNPAID_MOTIVE) & within("activated_on"), *on("activated_on")),
+    }
 
-def sent_events(tables: SwitchingTables, span: Span) -> DataFrame:
-    rows = step_rows(
-        tables,
-        is_step(REQUEST_PROCESSES, "01")
-        & (F.col("created_at") >= span.start_ts())
-        & (F.col("created_at") < span.end_ts()),
-        ("header_id", "process", "step", "created_at"),
-    )
-    return _events(rows, P.month_index("created_at"), F.col("created_at"))
 
+def lone_headers(tables: SwitchingTables) -> DataFrame:
+    """The first header of each case that has it alone at some month end, or has no other.
 
-def _manual_events(tables: SwitchingTables, span: Span, priority: str, reason=None) -> DataFrame:
-    candidates = manual_candidates(tables, priority, span.first, span.last).select(
-        "header_id", "case_id", "resolved_on"
-    )
-    requests = tables.details("header_id", "process", "step", where=F.col("step") == "01")
-    rows = requests.join(candidates, "header_id")
-    return _closed_window(rows, span, "resolved_on", P.as_ts("resolved_on"), reason, manual=True)
-
-
-def accepted_events(tables: SwitchingTables, span: Span) -> DataFrame:
-    rows = step_rows(
-        tables,
-        is_step(REQUEST_PROCESSES, "02")
-        & F.col("rejected").eqNullSafe(False)
-        & (F.col("accepted_on") >= F.lit(span.start.date()))
-        & (F.col("accepted_on") <= F.lit(span.end.date())),
-        ("header_id", "process", "step", "accepted_on", "rejected"),
-    )
-    answers = _closed_window(rows, span, "accepted_on", P.as_ts("accepted_on"))
-    return answers.unionByName(_manual_events(tables, span, "5"))
-
+    ``lo`` and ``hi`` are the first and last month at whose end the case has exactly this header
+    (``hi`` is null if no other follows), and ``only`` says that it never gets another.
 
-def rejected_events(tables: SwitchingTables, span: Span) -> DataFrame:
-    rows = step_rows(
-        tables,
-        is_step(REQUEST_PROCESSES, "02") & F.col("rejected").eqNullSafe(True),
-        ("header_id", "process", "step", "rejected"),
-        header_condition=(F.col("message_at") >= span.start_ts()) & (F.col("message_at") <= span.end_ts()),
-        how="inner",
-    )
-    rows = rows.join(detail_reasons(tables), "detail_id", "left")
-    answers = _closed_window(
-        rows, span, "message_at", F.col("message_at"), F.coalesce("reason", F.lit(NO_REASON))
+    Headers are counted per case and first month end at or after their message time (a
+    partial aggregate, so a case with a message loop stays cheap); the windows then sort
+    at most one row per month and case.
+    """
+    buckets = (
+        tables.headers("case_id", "message_at")
+        .groupBy("case_id", P.first_end_at_or_after("message_at").alias("lo"))
+        .agg(F.count("*").alias("n"), F.min("header_id").alias("header_id"))
     )
-    return answers.unionByName(_manual_events(tables, span, "4", F.lit(NO_REASON)))
-
-
-def _dated(tables: SwitchingTables, span: Span, condition: Column, when: str, fields) -> DataFrame:
-    rows = step_rows(
-        tables,
-        condition
-        & (F.col(when) >= F.lit(span.start.date()))
-        & (F.col(when) < F.lit(span.end.date())),
-        fields,
+    case = Window.partitionBy("case_id")
+    by_time = case.orderBy(F.col("lo").asc_nulls_last())
+    return (
+        buckets.withColumns(
+            {"rank": F.row_number().over(by_time), "hi": F.lead("lo").over(by_time) - 1, "buckets": F.count("*").over(case)}
+        )
+        .filter("case_id IS NOT NULL AND rank = 1 AND n = 1")
+        .select("header_id", "lo", "hi", (F.col("buckets") == 1).alias("only"))
     )
-    return _events(rows, P.month_index(when), P.as_ts(when))
 
 
-def activated_events(tables: SwitchingTables, span: Span) -> DataFrame:
-    return _dated(tables, span, activation_step(), "activated_on", ("header_id", "process", "step", "activated_on"))
+def _with_reason(tables: SwitchingTables, rows: DataFrame) -> DataFrame:
+    """Rejected rows with the smallest code, as text, of the known reasons that their step lists."""
+    codes = tables.reject_reasons.agg(F.collect_list(F.struct("reason_id", "code"))).scalar()
+    listed = F.filter("codes", lambda c: F.array_contains("reject_reason_ids", c["reason_id"]))
+    code = F.coalesce(F.array_min(F.transform(listed, lambda c: c["code"])), F.lit(NO_REASON))
+    answered = (F.col("summary") == "rejected") & F.col("reason").isNull()
+    return rows.withColumn("codes", codes).withColumn("reason", F.when(answered, code).otherwise(F.col("reason"))).drop("codes", "reject_reason_ids")
 
 
-def cancelled_events(tables: SwitchingTables, span: Span) -> DataFrame:
-    return _dated(
-        tables,
-        span,
-        cancellation_step() & F.col("rejected").eqNullSafe(False),
-        "accepted_on",
-        ("header_id", "process", "step", "accepted_on", "rejected"),
-    )
-
+def step_events(tables: SwitchingTables, span: Span, kinds) -> DataFrame:
+    """What the step rows count in, from one scan of the details joined to their headers once.
 
-def dropout_events(tables: SwitchingTables, span: Span) -> DataFrame:
-    return _dated(tables, span, dropout_step(), "activated_on", ("header_id", "process", "step", "activated_on"))
-
-
-def unpaid_events(tables: SwitchingTables, span: Span) -> DataFrame:
-    """Dropouts that the distributor reports as caused by unpaid bills."""
-    return _dated(
-        tables,
-        span,
-        is_step(["B1"], "05") & (F.col("motive") == UNPAID_MOTIVE),
-        "activated_on",
-        ("header_id", "process", "step", "activated_on", "motive"),
-    )
+    Rows without a month are requests that may be waiting for an answer, or resolved by hand;
+    their case tells in which months.
+    """
+    dated = {kind: of for kind, of in _dated(span).items() if kind in kinds}
+    steps = [condition for condition, *_ in dated.values()]
+    accepted = is_step(REQUEST_PROCESSES, "02") & F.col("rejected").eqNullSafe(False) & (F.col("accepted_on") <= F.lit(span.end.date()))
+    by_hand = [kind for kind in ("accepted", "rejected") if kind in kinds]
+    request = F.col("step") == "01"
+    if "unactivated" in kinds:
+        steps.append(accepted)
+    if "unanswered" in kinds or by_hand:
+        steps.append(request if by_hand else request & (F.col("created_at") < span.end_ts()))
+    fields = _FIELDS + ("reject_reason_ids",) * ("rejected" in kinds) + ("motive",) * ("unpaid" in kinds)
+    rows = step_rows(tables, reduce(Column.__or__, steps), fields)
+    found = []
+    for kind, (condition, months, t) in dated.items():
+        own = F.filter(F.when(condition, months).otherwise(F.array().cast("array<int>")), span.in_range)
+        found.append(F.transform(own, lambda m: _event(kind, m, t)))
+    if "unactivated" in kinds:
+        ends = P.expand_months(P.first_end_at_or_after("accepted_on"), None, span.lo, span.hi)
+        own = F.when(accepted, ends).otherwise(F.array().cast("array<int>"))
+        found.append(F.transform(own, lambda m: _event("unactivated", m, P.month_end_of(m))))
+    if "unanswered" in kinds or by_hand:
+        rows = rows.join(lone_headers(tables), "header_id", "left")
+        maybe = lambda condition, event: F.when(request & condition, F.array(event)).otherwise(F.array().cast(f"array<{_EVENT}>"))
+        found += [maybe(F.col("only"), _event(kind, reason=F.lit(NO_REASON) if kind == "rejected" else None, manual=True)) for kind in by_hand]
+    if "unanswered" in kinds:
+        low = F.greatest(F.col("lo"), P.first_end_after("created_at"), F.lit(span.lo))
+        high = F.least(F.col("hi"), F.lit(span.hi))
+        found.append(maybe(F.col("lo").isNotNull() & (low <= high), _event("unanswered", low=low, high=high)))
+    if "rejected" not in kinds:
+        return rows.select("case_id", "detail_id", "process", F.inline(F.concat(*found)))
+    return _with_reason(tables, rows.select("case_id", "detail_id", "process", "reject_reason_ids", F.inline(F.concat(*found))))
+
+
+def with_case_months(rows: DataFrame, span: Span) -> DataFrame:
+    """Requests that wait for an answer or were resolved by hand, in the months that their case tells."""
+    request = F.col("case_process").isin(*REQUEST_PROCESSES)
+    priority = F.when(F.col("summary") == "accepted", "5").otherwise("4")
+    resolved = F.when(request & (F.col("priority") == priority), P.closed_window_months("contract_start"))
+    high = F.least("high", P.last_end_before("closed_at"), P.last_end_before("contract_start"))
+    waiting = F.when(request & (F.col("low") <= high), F.sequence("low", high))
+    months = F.when(F.col("manual"), resolved).when(F.col("summary") == "unanswered", waiting).otherwise(F.array("month"))
+    rows = rows.withColumn("months", F.filter(months, span.in_range)).withColumn("month", F.explode("months"))
+    t = F.when(F.col("manual"), P.as_ts("contract_start")).otherwise(P.month_end_of("month"))
+    return rows.withColumn("t", F.coalesce("t", t)).drop("months", "low", "high")
+
+
+def open_closing_events(tables: SwitchingTables, span: Span) -> DataFrame:
+    """Per case with activations or cancellations: how many of them are still to come at each month end."""
+    end = P.last_end_before("event_on")
+    still = [F.count_if(F.col("event_on").isNull() | (end >= month)) for month in range(span.lo, span.hi + 1)]
+    return closing_events(tables).groupBy("case_id").agg(F.array(*still).alias("still_open"))
 
 
 def visit_rejected_events(tables: SwitchingTables, span: Span) -> DataFrame:
@@ -237,142 +252,43 @@ def visit_rejected_events(tables: SwitchingTables, span: Span) -> DataFrame:
         & (F.col("message_at") <= span.end_ts()),
     ).withColumnRenamed("intervention_id", "detail_id")
     reasons = listed_codes(tables, visits, "detail_id").groupBy("detail_id").agg(F.min("code").alias("reason"))
-    rows = visits.join(reasons, "detail_id", "left")
-    return _closed_window(rows, span, "message_at", F.col("message_at"), F.coalesce("reason", F.lit(NO_REASON)))
-
-
-# -- month-end states -------------------------------------------------------
-
-
-def first_header_windows(tables: SwitchingTables) -> DataFrame:
-    """Per case, the month ends at which exactly one header has been sent.
-
-    Headers are bucketed by the first month end at or after their message
-    time and counted per case and bucket (a partial aggregate, so a case
-    with a message loop stays cheap).  A case has exactly one header at the
-    ends from its first bucket up to the bucket before the next one, provided
-    that first bucket holds a single header.  The window then sorts at most
-    one row per month per case.
-    """
-    buckets = (
-        tables.headers("case_id", "message_at", where=F.col("message_at").isNotNull())
-        .groupBy("case_id", P.first_end_at_or_after("message_at").alias("bucket"))
-        .agg(F.count("*").alias("n"), F.min("header_id").alias("header_id"))
-    )
-    w = Window.partitionBy("case_id").orderBy("bucket")
-    return (
-        buckets.select(
-            "case_id",
-            "header_id",
-            "n",
-            "bucket",
-            F.row_number().over(w).alias("rank"),
-            F.lead("bucket").over(w).alias("next_bucket"),
-        )
-        .filter((F.col("rank") == 1) & (F.col("n") == 1))
-        .select("case_id", "header_id", F.col("bucket").alias("lo"), (F.col("next_bucket") - 1).alias("hi"))
-    )
-
-
-def unanswered_events(tables: SwitchingTables, span: Span) -> DataFrame:
-    processes = tables.processes.filter(F.col("name").isin(*REQUEST_PROCESSES)).select("process_id")
-    starts = tables.contracts.select("contract_id", "start_date")
-    cases = (
-        tables.cases("process_id", "closed_at", "contract_id")
-        .join(processes, "process_id", "left_semi")
-        .join(starts, "contract_id", "left")
-        .select("case_id", "closed_at", "start_date")
-    )
-    windows = first_header_windows(tables).filter(F.col("lo") <= span.hi)
-    requests = tables.details(
-        "header_id", "process", "step", "created_at", where=(F.col("step") == "01") & (F.col("created_at") < span.end_ts())
-    )
-    rows = requests.join(windows.join(cases, "case_id"), "header_id")
-    low = F.greatest(F.col("lo"), P.first_end_after("created_at"))
-    high = F.least(F.col("hi"), P.last_end_before("closed_at"), P.last_end_before("start_date"))
-    rows = rows.withColumn("month", F.explode(P.expand_months(low, high, span.lo, span.hi)))
-    return _events(rows, F.col("month"), P.month_end_of("month"))
-
-
-def unactivated_events(tables: SwitchingTables, span: Span) -> DataFrame:
-    """Accepted requests waiting at month ends for an activation or cancellation.
-
-    A request of a case with no closing event counts once; otherwise once
-    per closing event of its case dated after the month end or undated.
-    The closing events are pre-counted per case and month, so a request is
-    never paired with each event of its case.
-    """
-    accepted = step_rows(
-        tables,
-        is_step(REQUEST_PROCESSES, "02")
-        & F.col("rejected").eqNullSafe(False)
-        & (F.col("accepted_on") <= F.lit(span.end.date())),
-        ("header_id", "process", "step", "accepted_on", "rejected"),
-    )
-    accepted = accepted.withColumn(
-        "month",
-        F.explode(P.expand_months(P.first_end_at_or_after("accepted_on"), None, span.lo, span.hi)),
-    )
-    events = closing_events(tables)
-    totals = events.groupBy("case_id").agg(F.count("*").alias("n_events"))
-    still_open = (
-        events.select(
-            "case_id",
-            F.explode(P.expand_months(None, P.last_end_before("event_on"), span.lo, span.hi)).alias("month"),
-        )
-        .groupBy("case_id", "month")
-        .agg(F.count("*").alias("n_open"))
-    )
-    rows = accepted.join(totals, "case_id", "left").join(still_open, ["case_id", "month"], "left")
-    weight = F.when(F.col("n_events").isNull(), F.lit(1)).otherwise(F.coalesce("n_open", F.lit(0)))
-    rows = rows.withColumn("weight", weight.cast("int")).filter(F.col("weight") > 0)
-    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("weight"))))
-    return _events(rows, F.col("month"), P.month_end_of("month"))
-
-
-EVENT_BUILDERS = {
-    "sent": sent_events,
-    "unanswered": unanswered_events,
-    "accepted": accepted_events,
-    "rejected": rejected_events,
-    "activated": activated_events,
-    "unactivated": unactivated_events,
-    "cancelled": cancelled_events,
-    "dropout": dropout_events,
-    "unpaid": unpaid_events,
-    "visit_rejected": visit_rejected_events,
-}
+    months = F.filter(P.closed_window_months("message_at"), span.in_range)
+    event = F.transform(months, lambda m: _event("visit_rejected", m, F.col("message_at"), F.coalesce("reason", F.lit(NO_REASON))))
+    return visits.join(reasons, "detail_id", "left").select("case_id", "detail_id", "process", F.inline(event))
 
 
 # -- rows and cells ---------------------------------------------------------
 
 
-def placed_rows(tables: SwitchingTables, kinds, first: str, last: str | None = None) -> DataFrame:
-    """Counted rows of several summaries over a month range, tagged by ``summary``.
+def weighted_rows(tables: SwitchingTables, kinds, first: str, last: str | None = None) -> DataFrame:
+    """Counted rows of several summaries over a month range, tagged by ``summary``, each counting ``weight`` times.
+
+    All summaries come from one scan of the step details.  Their events are joined to their
+    cases, contracts and supply points once.  Each row gets its report cell, its delay bucket and its elapsed days.
 
-    The events of all summaries placed by the first contract terms are
-    stacked and joined to their cases, which are then enriched; dropouts, placed by the
-    latest terms, are joined to that variant.  Each row gets its report
-    cell, its delay bucket and its elapsed days.
+    An accepted request without activation or cancellation waits once; otherwise it
+    counts once for each such event of its case that is dated after the month end or undated.
     """
     span = Span(first, last)
     kinds = list(kinds)
-    unknown = [k for k in kinds if k not in EVENT_BUILDERS]
+    unknown = [k for k in kinds if k not in EVENT_KINDS]
     if unknown:
         raise ValueError(f"unknown summaries {unknown}")
     parts = []
-    by_last = [k for k in kinds if k in BY_LAST_TERMS]
-    for terms, group in (("first", [k for k in kinds if k not in by_last]), ("last", by_last)):
-        if not group:
-            continue
-        events = reduce(
-            DataFrame.unionByName,
-            [EVENT_BUILDERS[k](tables, span).withColumn("summary", F.lit(k)) for k in group],
-        )
-        # Events first: only the cases they touch are joined to contracts and supply points.
-        cases = tables.raw("switch_cases").select(*CASE_FIELDS).distinct()
-        parts.append(with_case_fields(events.join(cases, "case_id", "left"), tables, terms))
-    rows = reduce(DataFrame.unionByName, parts).withColumn("change_type", change_type("process"))
+    if set(kinds) - {"visit_rejected"}:
+        parts.append(step_events(tables, span, kinds))
+    if "visit_rejected" in kinds:
+        parts.append(visit_rejected_events(tables, span))
+    rows = reduce(DataFrame.unionByName, parts).withColumn("terms", F.when(F.col("summary").isin(*BY_LAST_TERMS), "last").otherwise("first"))
+    # Events first: only the cases they touch are joined to contracts and supply points.
+    rows = rows.join(tables.cases(*CASE_FIELDS), "case_id", "left").withColumn("weight", F.lit(1).cast("bigint"))
+    if "unactivated" in kinds:
+        still = F.element_at("still_open", F.col("month") - span.lo + 1)
+        weight = F.when((F.col("summary") == "unactivated") & F.col("still_open").isNotNull(), still).otherwise(1)
+        rows = rows.join(open_closing_events(tables, span), "case_id", "left").withColumn("weight", weight).filter("weight > 0").drop("still_open")
+    terms = sorted({"last" if k in BY_LAST_TERMS else "first" for k in kinds})
+    rows = with_case_months(with_case_fields(rows, tables, *terms), span)
+    rows = rows.withColumn("change_type", change_type("process"))
     kind = F.col("summary")
     answered = kind.isin("accepted", "rejected", "visit_rejected", "unanswered", "unactivated")
     rows = rows.withColumn(
@@ -386,6 +302,14 @@ def placed_rows(tables: SwitchingTables, kinds, first: str, last: str | None = N
     )
 
 
+def placed_rows(tables: SwitchingTables, kinds, first: str, last: str | None = None) -> DataFrame:
+    """The rows of ``weighted_rows``, repeated as often as they count."""
+    rows = weighted_rows(tables, kinds, first, last)
+    if "unactivated" in kinds:
+        rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int")))).drop("copy")
+    return rows.drop("weight")
+
+
 def summary_rows(tables: SwitchingTables, kind: str, first: str, last: str | None = None) -> DataFrame:
     """Counted rows of one summary: one per event and enriched case row, with its bucket."""
     return placed_rows(tables, [kind], first, last)
@@ -393,11 +317,11 @@ def summary_rows(tables: SwitchingTables, kind: str, first: str, last: str | Non
 
 def _bucket_counts(with_days: bool):
     out = [
-        F.sum(F.when(F.col("bucket") == b, 1).otherwise(0)).cast("bigint").alias(b) for b in BUCKETS
+        F.sum(F.when(F.col("bucket") == b, F.col("weight")).otherwise(0)).cast("bigint").alias(b) for b in BUCKETS
     ]
     if with_days:
         out += [
-            F.sum(F.when(F.col("bucket") == b, F.col("days")).otherwise(0)).cast("bigint").alias(f"{b}_days")
+            F.sum(F.when(F.col("bucket") == b, F.col("days") * F.col("weight")).otherwise(0)).cast("bigint").alias(f"{b}_days")
             for b in BUCKETS
         ]
     return out
@@ -421,9 +345,9 @@ def output_columns(kind: str, by_reason: bool = False) -> list[str]:
 
 
 def summarize(rows: DataFrame, kind: str, by_reason: bool = False) -> DataFrame:
-    """Aggregate counted rows per month and cell (and reason)."""
+    """Aggregate weighted rows per month and cell (and reason)."""
     group = ["month", *CELL] + (["reason"] if by_reason else [])
-    aggs = [F.count("*").alias("n"), case_list("case_id").alias("case_list")]
+    aggs = [F.sum("weight").alias("n"), case_list("case_id", "weight").alias("case_list")]
     if kind in ("unanswered", "accepted", "rejected", "visit_rejected", "activated", "unactivated"):
         aggs += _bucket_counts(kind != "unanswered")
     out = rows.groupBy(*group).agg(*aggs)
@@ -437,9 +361,9 @@ def monthly_summary(
     tables: SwitchingTables, kind: str, first: str, last: str | None = None, by_reason: bool = False
 ) -> DataFrame:
     """One summary for every month of ``first..last`` (a ``month`` column leads)."""
-    if kind not in EVENT_BUILDERS:
+    if kind not in EVENT_KINDS:
         raise ValueError(f"unknown summary {kind!r}")
-    return summarize(summary_rows(tables, kind, first, last), kind, by_reason)
+    return summarize(weighted_rows(tables, [kind], first, last), kind, by_reason)
 
 
 def summary(tables: SwitchingTables, kind: str, month: str, by_reason: bool = False) -> DataFrame:
@@ -494,7 +418,7 @@ def step_reject_lines(tables, month):
     A visit whose case is not in the exports counts in the cell without
     place or terms, and no id is listed for it.
     """
-    rows = summary_rows(tables, "visit_rejected", month)
+    rows = weighted_rows(tables, ["visit_rejected"], month)
     known = F.when(F.col("created_at").isNotNull(), F.col("case_id"))
     return summarize(rows.withColumn("case_id", known), "visit_rejected", by_reason=True).drop("month")
 
@@ -506,8 +430,8 @@ def activation_issue_counts(tables, month):
         .groupBy("case_id")
         .agg(F.count("*").alias("issues"))
     )
-    rows = placed_rows(tables, ("activated", "unactivated"), month).join(incidents, "case_id")
-    sums = [F.sum(F.when(F.col("bucket") == b, F.col("issues")).otherwise(0)).cast("bigint").alias(f"{b}_issues") for b in BUCKETS]
+    rows = weighted_rows(tables, ("activated", "unactivated"), month).join(incidents, "case_id")
+    sums = [F.sum(F.when(F.col("bucket") == b, F.col("issues") * F.col("weight")).otherwise(0)).cast("bigint").alias(f"{b}_issues") for b in BUCKETS]
     return rows.groupBy(F.col("summary").alias("list"), *CELL).agg(*sums)
 
 

@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from switchyard import jobs
+from switchyard.functions import periods as P
+from switchyard.plans import analytics
+from switchyard.plans import summaries as S
 from switchyard.plans.summaries import CELL
 from tests.conftest import folder
 
@@ -134,3 +137,24 @@ def test_approx_distinct_supply_points(spark, odd_path):
     for r in df:
         assert r.supply_points > 0
     assert {r.month for r in df} <= set(MONTHS[1:])
+
+
+def test_active_customers_equal_checking_every_activation(tables_odd):
+    first, last = "2014-11", "2015-02"
+    rows = S.placed_rows(tables_odd, ["activated", "dropout"], "2000-01", last).collect()
+    cell = lambda r: tuple(r[c] for c in S.CELL)
+    dropouts = [r for r in rows if r.summary == "dropout"]
+    same = lambda a, d: a.contract_id == d.contract_id if a.contract_id is not None else a.case_id is not None and a.case_id == d.case_id
+    spans = [(cell(a), a.t, min((d.t for d in dropouts if same(a, d) and d.t >= a.t), default=None)) for a in rows if a.summary == "activated"]
+    active = lambda at: Counter(c for c, t, end in spans if t < at and (end is None or end >= at))
+    expected = {}
+    for month in P.month_range(first, last):
+        start, end = P.month_bounds(month)
+        within = lambda kind: Counter(cell(r) for r in rows if r.summary == kind and start <= r.t < end)
+        parts = active(start), within("activated"), within("dropout"), active(end)
+        for c in set().union(*parts):
+            opening, activated, dropped, closing = (p[c] for p in parts)
+            expected[c, month] = (opening, activated, dropped, closing, opening + activated - dropped - closing)
+    found = analytics.active_customer_balance(tables_odd, first, last).collect()
+    assert {(cell(r), r.month): (r.opening, r.activated, r.dropouts, r.closing, r.residual) for r in found} == expected
+    assert len(found) == len(expected) and any(d for _, _, d, _, _ in expected.values())
