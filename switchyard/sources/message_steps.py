@@ -76,22 +76,17 @@ def message_steps(tables: SwitchingTables, messages: DataFrame) -> DataFrame:
     nothing else is given, or ``no_case`` or ``several_cases``.  ``repeat_of`` is the first message
     with the very same text.
     """
-    rows = _read(messages)
-    usable = rows.where(F.col("problem").isNull()).withColumn("text", F.sha2("body", 256))
-    first = usable.groupBy("text").agg(F.min("message_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    found = usable.join(first, "text", "left").join(_cases_by_request(tables), ["request_code", "cups"], "left")
-    problem = F.when(F.col("low").isNull(), "no_case").when(F.col("low") != F.col("high"), "several_cases")
-    given = found.withColumns(
-        {
-            "case_id": F.when(problem.isNull(), F.col("low")),
-            "repeat_of": F.when(F.col("first") != F.col("message_id"), F.col("first")),
-            "problem": problem,
-        }
-    )
-    unusable = rows.where(F.col("problem").isNotNull())
-    kinds = dict(given.dtypes)
-    unusable = unusable.select("body", *[F.col(c) if c in ("message_id", "problem") else F.lit(None).cast(kinds[c]).alias(c) for c in COLUMNS])
-    return given.select("body", *COLUMNS).unionByName(unusable)
+    rows = _read(messages).withColumnRenamed("problem", "unusable").withColumn("text", F.sha2("body", 256))
+    # Equal texts have equal problems, so they are counted without being read.
+    first = messages.groupBy(F.sha2("body", 256).alias("text")).agg(F.min("message_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    found = rows.join(first, "text", "left").join(_cases_by_request(tables), ["request_code", "cups"], "left")
+    usable = F.col("unusable").isNull()
+    problem = F.when(~usable, F.col("unusable")).when(F.col("low").isNull(), "no_case").when(F.col("low") != F.col("high"), "several_cases")
+    given = {name: F.col(name) for name in COLUMNS[1:9]} | {
+        "case_id": F.when(F.col("low") == F.col("high"), F.col("low")),
+        "repeat_of": F.when(F.col("first") != F.col("message_id"), F.col("first")),
+    }
+    return found.select("body", "message_id", *[F.when(usable, value).alias(name) for name, value in given.items()], problem.alias("problem"))
 
 
 def archived_messages(tables: SwitchingTables) -> DataFrame:

@@ -98,3 +98,8 @@ def test_archive(tables_sf001):
     counts = {r.problem: r["count"] for r in rows.groupBy("problem").count().collect()}
     assert sum(counts.values()) == tables_sf001.raw("message_texts").select("message_id").distinct().count()
     assert counts[None] > 0.9 * sum(counts.values()) and {"malformed", "incomplete", "bad_date"} <= counts.keys()
+
+
+def test_each_text_is_parsed_once(tables_sf001):
+    plan = message_import(tables_sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("from_xml(") + plan.lower().count("xmltostructs(") == 1
