@@ -67,14 +67,12 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     n = len(text)
     before, shared = np.full(n, n), np.zeros(n, np.int64)
     before[order[1:]] = order[:-1]
+    text = np.append(text, np.int16(-1))  # no byte is equal to the end
     at = np.arange(0, n, _LANE)
     end, length = np.minimum(at + _LANE, n), np.zeros(len(at), np.int64)
     while len(at):
-        far = np.maximum(at, before[at]) + length
-        near = np.minimum(at, before[at]) + length
-        more = (length < most) & (far < n)
-        more &= text[np.minimum(far, n - 1)] == text[np.minimum(near, n - 1)]
-        shared[at[~more]] = length[~more]
+        more = (text[at + length] == text[before[at] + length]) & (length < most)
+        shared[at] = length  # the last one written stays
         length = np.where(more, length + 1, np.maximum(length - 1, 0))
         at = at + ~more
         live = at < end
@@ -83,22 +81,33 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     return shared[order]
 
 
-def _search(eights: np.ndarray, known: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the windows at ``starts`` belong among the sorted windows at ``known``, and whether they are there."""
-    low, high, found = np.zeros(len(starts), np.int64), np.full(len(starts), len(known)), np.zeros(len(starts), bool)
+def _part(eights: np.ndarray, starts: np.ndarray, done: int, width: int) -> np.ndarray:
+    """The next bytes, eight at most, of the windows at ``starts`` after the first ``done``, as numbers."""
+    return eights[starts + done].astype(np.uint64) >> np.uint64(8 * max(0, 8 - width + done))
+
+
+def _search(eights: np.ndarray, known: np.ndarray, keys: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows at ``starts`` belong among the different, sorted windows at ``known``, and whether they are there.
+
+    ``keys`` has the first part of each known window, so that only windows that begin alike are compared further.
+    """
+    own = _part(eights, starts, 0, width)
+    low, high, found = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right"), np.zeros(len(starts), bool)
     left = np.flatnonzero(low < high)
     while len(left):
         middle = (low[left] + high[left]) // 2
-        theirs, own = known[middle], starts[left]
-        sign = np.zeros(len(left), np.int8)
-        for done in range(0, width, 8):
-            even = np.flatnonzero(sign == 0)
-            spare = np.uint64(8 * max(0, 8 - width + done))
-            a, b = eights[theirs[even] + done].astype(np.uint64) >> spare, eights[own[even] + done].astype(np.uint64) >> spare
-            sign[even] = (a > b).astype(np.int8) - (a < b)
-        low[left[sign < 0]] = middle[sign < 0] + 1
-        high[left[sign >= 0]] = middle[sign >= 0]
-        found[left[sign == 0]] = True
+        even, less, more = np.arange(len(left)), [], []
+        for done in range(8, width, 8):
+            a, b = _part(eights, known[middle[even]], done, width), _part(eights, starts[left[even]], done, width)
+            less.append(even[a < b])
+            more.append(even[a > b])
+            even = even[a == b]
+        for at in less:
+            low[left[at]] = middle[at] + 1
+        for at in more:
+            high[left[at]] = middle[at]
+        low[left[even]] = high[left[even]] = middle[even]
+        found[left[even]] = True
         left = left[low[left] < high[left]]
     return low, found
 
@@ -109,7 +118,7 @@ def _judge(contents: Contents, width: int) -> tuple[np.ndarray, ...]:
     owner = np.repeat(np.arange(len(lengths)), lengths)
     window = np.arange(len(text)) <= np.repeat(ends, lengths) - width
     eights, group = _eights(text), np.full(len(text), -1)
-    known, names, low = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    known, names, low, keys = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     i = 0
     while i < len(lengths):
         j = max(i + 1, int(np.searchsorted(ends, begins[i] + BLOCK, "right")))
@@ -120,11 +129,13 @@ def _judge(contents: Contents, width: int) -> tuple[np.ndarray, ...]:
         order, same = order[window[order]], same[window[order]]
         heads = np.flatnonzero(np.diff(same, prepend=-1))
         first = order[heads]
-        place, found = _search(eights, known, first, width)
+        place, found = _search(eights, known, keys, first, width)
         name = np.empty(len(first), np.int64)
         name[found] = names[place[found]]
         name[~found] = len(low) + np.arange(int((~found).sum()))
-        known, names = np.insert(known, place[~found], first[~found]), np.insert(names, place[~found], name[~found])
+        place, new = place[~found], first[~found]
+        known, names = np.insert(known, place, new), np.insert(names, place, name[~found])
+        keys = np.insert(keys, place, _part(eights, new, 0, width))
         low = np.concatenate([low, np.full(int((~found).sum()), np.iinfo(np.int64).max)])
         group[order] = np.repeat(name, np.diff(heads, append=len(order)))
         np.minimum.at(low, group[order], contents.ids[owner[order]])
