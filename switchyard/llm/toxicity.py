@@ -1,7 +1,7 @@
 """Toxicity scores from two Kneser-Ney language models.
 
-One model learns from toxic texts, one from ordinary ones.  Both predict each of the first
-bytes of a word from those before it.  They take a discount off every count and spread it by
+One model learns from toxic texts, one from ordinary ones.  Both predict every byte of a
+word from those before it.  They take a discount off every count and spread it by
 shared counts of the whole corpus: after how many different beginnings a byte comes.  So a rare
 expression is no evidence by itself.  The difference of the two log-likelihoods, per word
 and over the whole text, is turned into a probability on labelled texts that neither model has
@@ -24,12 +24,14 @@ from switchyard.llm.tables import kept, read
 CALIBRATION_DOCUMENTS = 1500
 TOXIC_FROM = 0.3
 DISCOUNT = 0.75
-#: Bytes of each word that are predicted, its end included, as many as fit into a key.
+#: The predicted byte and those before it that the models look at, as many as fit into a key.
 DEPTH = 8
 #: Bytes before the predicted one that the shared counts look at.
 SHARED_CONTEXT = 3
 #: Counts are held by their key modulo these primes, so that the model has a fixed size whatever the corpus.
 LETTER_SLOTS, CONTEXT_SLOTS, SHARED_SLOTS = 4_194_301, 2_097_143, 1_048_573
+#: Places for marks of labelled ids, in pieces of 32,768: 8 MB, whatever the number of labels.
+LABEL_PLACES = 1 << 26
 #: Text from which letters are counted at once, and different letters that a task holds before it passes them on.
 SLICE_BYTES, HELD_LETTERS = 4 << 20, 1 << 20
 
@@ -38,12 +40,11 @@ _PLAIN = np.array([c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <=
 
 
 def _letters(plain: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The beginning of each word up to each of its first bytes, as a number; and where each word's numbers begin."""
-    lengths = np.minimum(ends - starts + 1, DEPTH)
+    """Each byte of each word, and its end, with the bytes of the word just before it, as a number; and where each word's numbers begin."""
+    lengths = ends - starts + 1
     begins = np.cumsum(lengths) - lengths
     text = np.append(plain, np.uint8(32))[tb.ranges(starts, lengths)].astype(np.int64)
-    whole = ends - starts < DEPTH
-    text[(begins + lengths - 1)[whole]] = 32
+    text[begins + lengths - 1] = 32
     place = tb.ranges(np.zeros(len(starts), np.int64), lengths)
     keys = text.copy()
     for back in range(1, DEPTH):
@@ -191,8 +192,10 @@ def _count_letters(batches):
             if found:
                 parts.append(found)
             if sum(len(keys) for keys, _ in parts) > HELD_LETTERS:
-                yield passed_on()
-                parts = []
+                parts = [_summed(parts)]
+                if len(parts[0][0]) > HELD_LETTERS // 2:
+                    yield passed_on()
+                    parts = []
     if parts:
         yield passed_on()
 
@@ -203,6 +206,21 @@ def count_letters(rows: DataFrame) -> DataFrame:
     return found.groupBy("key").agg(*[F.sum(c).alias(c) for c in _COUNTS])
 
 
+def with_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """All ``texts`` with the columns of ``labels``, null where there are none.
+
+    Only texts whose id may be labelled, by a mark at a hash of it, are shuffled to meet their labels.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(LABEL_PLACES))
+    piece, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = labels.groupBy(piece.alias("piece")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = texts.withColumn("piece", piece).join(F.broadcast(marks), "piece", "left")
+    marked = marked.withColumn("marked", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)))
+    found = marked.where("marked").select(*texts.columns).join(labels, "doc_id", "left")
+    return found.unionByName(marked.where("NOT marked").select(*texts.columns), allowMissingColumns=True)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, calibration: int = CALIBRATION_DOCUMENTS) -> ToxicityModel:
     """Learn from every labelled text; the shared counts come from all texts.
 
@@ -214,10 +232,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, calibration: int = CALIBR
     held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < int(share * (1 << 20))
     labels = labels.withColumn("held", held)
     texts = docs.select("doc_id", "text")
-    rows = texts.join(labels, "doc_id", "left").select("text", F.coalesce("toxic", F.lit(-1)).alias("toxic"), F.coalesce("held", F.lit(False)).alias("held"))
+    rows = with_labels(texts, labels).select("text", F.coalesce("toxic", F.lit(-1)).alias("toxic"), F.coalesce("held", F.lit(False)).alias("held"))
     letters = kept(count_letters(rows))
     others = letters.select("key", *[(F.col(c) - F.col(f"held_{c}")).alias(c) for c in _COUNTS[:2]])
-    weighed = measure_toxicity(texts.join(labels.where("held"), "doc_id"), ToxicityModel.count(others)).toArrow()
+    weighed = measure_toxicity(texts.join(F.broadcast(labels.where("held")), "doc_id"), ToxicityModel.count(others)).toArrow()
     model = ToxicityModel.count(letters)
     if len(set(weighed["toxic"].to_pylist())) == 2:
         model.weights = calibrated(np.array(weighed["features"].to_pylist()), weighed["toxic"].to_numpy())

@@ -122,12 +122,28 @@ def test_letters_equal_a_plain_count(spark, docs, texts, monkeypatch):
     want = Counter()
     for i, text in texts.items():
         for word in re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode()):
-            want.update((int.from_bytes((word + b" ")[:n]) & (2**63 - 1), i % 2) for n in range(1, min(len(word) + 1, 8) + 1))
+            want.update((int.from_bytes((word + b" ")[max(0, n - 8) : n]) & (2**63 - 1), i % 2) for n in range(1, len(word) + 2))
     found = toxicity.count_letters(docs.selectExpr("text", "int(doc_id % 2) AS toxic", "doc_id % 4 = 1 AS held")).collect()
     assert len(found) == len({key for key, _ in want})
     assert all((r.ordinary, r.toxic) == (want[r.key, 0], want[r.key, 1]) and r.held_ordinary == 0 and r.held_toxic <= r.toxic for r in found)
 
 
+def test_toxicity_reads_words_to_their_end(spark):
+    # Made-up words that differ only after their first bytes.
+    rows = [(i, f"plain words and unmistakab{'zzurk' if i % 2 else 'ly'} more", i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table.drop("toxic"), table.where("doc_id < 300").select("doc_id", "toxic"))
+    scores = toxicity.score_toxicity(table, model).where("doc_id >= 300").collect()
+    assert all((r.score >= toxicity.TOXIC_FROM) == (r.doc_id % 2 == 1) for r in scores)
+
+
+def test_labels_meet_their_texts(spark):
+    texts = spark.range(-300, 300).selectExpr("id AS doc_id", "string(id) AS text").union(spark.createDataFrame([(None, "x")], "doc_id long, text string"))
+    labels = spark.range(-300, 600, 7).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    got, want = toxicity.with_labels(texts, labels), texts.join(labels, "doc_id", "left")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+
+
 def test_nothing_is_toxic_without_labels(spark, docs, texts):
     for labels in ([], [(1, 0), (2, 0)], [(3, None)]):
         model = toxicity.learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
