@@ -82,3 +82,10 @@ def test_write_dossiers_one_json_per_case(spark, odd_path, tmp_path):
     write_dossiers(df, str(tmp_path / "dossiers"))
     back = spark.read.json(str(tmp_path / "dossiers"))
     assert back.count() == df.count()
+
+
+def test_no_join_copies_the_steps_of_a_whole_case(tables_sf001):
+    from switchyard.plans.casework import case_dossiers
+
+    plan = case_dossiers(tables_sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list(" in plan.split("Join ")[0]
