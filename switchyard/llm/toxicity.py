@@ -10,6 +10,7 @@ seen yet.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.llm import textbytes as tb
-from switchyard.llm.tables import kept, read
+from switchyard.llm.tables import read, shared_folder
 
 #: About so many labelled texts, but at most a quarter of them, weigh the features; every text is counted.
 CALIBRATION_DOCUMENTS = 1500
@@ -213,7 +214,8 @@ def with_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(LABEL_PLACES))
     piece, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    marks = labels.groupBy(piece.alias("piece")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    places = labels.select(piece.alias("piece"), bit.alias("bit")).repartition("piece")  # the places are far smaller than half-filled marks
+    marks = places.groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("marks"))
     byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     marked = texts.withColumn("piece", piece).join(F.broadcast(marks), "piece", "left")
     marked = marked.withColumn("marked", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)))
@@ -233,7 +235,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, calibration: int = CALIBR
     labels = labels.withColumn("held", held)
     texts = docs.select("doc_id", "text")
     rows = with_labels(texts, labels).select("text", F.coalesce("toxic", F.lit(-1)).alias("toxic"), F.coalesce("held", F.lit(False)).alias("held"))
-    letters = kept(count_letters(rows))
+    folder = f"{shared_folder(docs.sparkSession)}/letters-{uuid.uuid4().hex}"
+    count_letters(rows).write.parquet(folder)  # in columns, far smaller than a checkpoint
+    letters = docs.sparkSession.read.parquet(folder)
     others = letters.select("key", *[(F.col(c) - F.col(f"held_{c}")).alias(c) for c in _COUNTS[:2]])
     weighed = measure_toxicity(texts.join(F.broadcast(labels.where("held")), "doc_id"), ToxicityModel.count(others)).toArrow()
     model = ToxicityModel.count(letters)
