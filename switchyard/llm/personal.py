@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.llm import textbytes as tb
 from switchyard.llm.tables import read
 
 #: In the order in which spans are listed.
@@ -200,6 +201,7 @@ def mask_texts(docs: DataFrame, text: str = "text") -> DataFrame:
             at = batch.schema.get_field_index(text)
             masked = [None if t is None else mask(t) for t in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(masked, batch.schema.field(at).type))
+        tb.release()
 
     masked = docs.mapInArrow(run, docs.schema)
     return masked.withColumn("n_chars", F.coalesce(F.length(text).cast("long"), "n_chars")) if "n_chars" in docs.columns else masked

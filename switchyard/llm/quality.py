@@ -236,6 +236,7 @@ def keep_good_texts(docs: DataFrame, field: LineField, text: str = "text") -> Da
             for _, _, data, offsets in tb.slices(batch.column(at)):
                 keep.append(_verdict(data, offsets, field, CONTENT_SHARE)[3])
             yield batch.filter(pa.array(np.concatenate(keep)))
+        tb.release()
 
     return docs.mapInArrow(run, docs.schema)
 

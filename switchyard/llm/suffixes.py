@@ -10,7 +10,6 @@ smallest document that has a string keeps it.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,29 +163,29 @@ def _remove(data, offsets, text, starts, ends):
     return [left[a:b] for a, b in zip(bounds, bounds[1:])], np.diff(offsets), removed, runs
 
 
-def remove_earlier_strings(docs: DataFrame, width: int = WIDTH, text: str = "text", key: str = "doc_id") -> DataFrame:
+def _remove_characters(data, offsets, text, starts, ends):
+    """As ``_remove``, but characters of which only some bytes were removed go too."""
+    texts, *numbers = _remove(data, offsets, text, starts, ends)
+    return [t.decode("utf-8", "ignore").encode() for t in texts], *numbers
+
+
+def remove_earlier_strings(docs: DataFrame, width: int = WIDTH, text: str = "text", key: str = "doc_id", remove=_remove) -> DataFrame:
     """Remove every byte covered by a ``width``-byte string that also starts in a row with a smaller ``key``.
 
     Returns all columns of ``docs`` but ``text``, and ``_kept`` (the remaining bytes),
     ``_symbols`` (bytes), ``_removed`` and ``_spans`` (maximal removed runs).
     """
-    passages = Passages(width, min(GRAM, width), _symbols, np.uint8, False, _judge, _remove, 6 << 20)
+    passages = Passages(width, min(GRAM, width), _symbols, np.uint8, False, _judge, remove, 6 << 20)
     return remove_repeated(docs, passages, text, key)
 
 
 def without_earlier_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``docs`` with shortened texts.  Characters of which only some bytes were removed go too; null texts become empty."""
     others = F.struct(*[c for c in docs.columns if c != "text"])
-    kept = remove_earlier_strings(docs.select("doc_id", "text", others.alias("others")), width).select("others", "_kept")
-
-    def run(batches):
-        for batch in batches:
-            texts = [t.decode("utf-8", "ignore") for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["others", "text"])
-
-    schema = kept.select("others", F.lit("").alias("text")).schema
+    kept = remove_earlier_strings(docs.select("doc_id", "text", others.alias("others")), width, remove=_remove_characters)
+    kept = kept.select("others", F.col("_kept").cast("string").alias("text"))
     columns = [F.col("text") if c == "text" else F.length("text").cast("long").alias(c) if c == "n_chars" else F.col("others")[c].alias(c) for c in docs.columns]
-    return kept.mapInArrow(run, schema).select(*columns)
+    return kept.select(*columns)
 
 
 def documents_without_earlier_strings(spark: SparkSession, path: str) -> DataFrame:

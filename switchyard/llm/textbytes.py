@@ -66,6 +66,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def release() -> None:
     """Hand memory that is no longer used back, as a worker serves many groups and steps."""
+    _powers.update({base: np.ones(1, np.uint64) for base in _powers})
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
