@@ -131,6 +131,8 @@ def incomplete_cells(tables: SwitchingTables, month: str) -> DataFrame:
 
 def _described_lines(rows: DataFrame) -> DataFrame:
     """Counts per report cell, summary, delay and reason; those that the report details have a ``list``."""
+    if "weight" not in rows.columns:  # each row counts once
+        rows = rows.withColumn("weight", F.lit(1).cast("bigint"))
     list_of = F.create_map(*[F.lit(x) for kv in DETAIL_LISTS.items() for x in kv])
     delay_of = F.create_map(*[F.lit(x) for kv in DELAY_CODES.items() for x in kv])
     lines = (
